@@ -70,9 +70,24 @@ def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
     return spark.read.parquet(folder)
 
 
-def input_signature(*frames: DataFrame) -> str:
-    """A short digest of the files behind some scans, to key stored tables."""
+def _code_digest() -> str:
+    import pathlib
+
+    root = pathlib.Path(__file__).resolve().parents[1]
     digest = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")):
+        digest.update(path.read_bytes())
+    return digest.hexdigest()
+
+
+def input_signature(*frames: DataFrame, params: str = "") -> str:
+    """A short digest of the files behind some scans and of this library's code.
+
+    Stored tables are keyed by it, so new input files or a new version of
+    the code never reuse an old build.
+    """
+    digest = hashlib.sha1(_code_digest().encode())
+    digest.update(params.encode())
     for df in frames:
         for name in sorted(df.inputFiles()):
             digest.update(name.encode())
