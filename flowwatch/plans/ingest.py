@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwatch import settings
+from flowwatch.functions.calendar import WEATHER_LABELS
 from flowwatch.operators import features, profiles
 from flowwatch.plans import tables
 from flowwatch.plans.common_sql import (
@@ -149,6 +150,11 @@ def weather_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.label_weather(tables.weather_table(spark, data_dir))
 
 
+WEATHER_LABEL_SQL = with_ctes(WEATHER_CTE) + "SELECT ts, weather_code, CASE weather_code " + " ".join(
+    f"WHEN {code} THEN '{label}'" for code, label in WEATHER_LABELS.items()
+) + " ELSE 'unknown' END AS weather_label FROM weather"
+
+
 def clean_event_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct known road events with trimmed names, normalised impact and sorted sensors."""
     return clean_events(tables.raw(spark, data_dir, "road_events"))
