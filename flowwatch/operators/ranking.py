@@ -116,8 +116,7 @@ def exact_percentiles(df: DataFrame, value: str, probabilities: Sequence[float],
 
     ``probabilities`` are fractions (0.99 for P99). The value at position
     ``p * (n - 1)`` of the sorted non-NULL values is interpolated between
-    the two order statistics around it, as the built-in ``percentile``
-    does: P99 of 1, 2, 3, 4, 100 is 96.16. One row per group and
+    the two order statistics around it: P99 of 1, 2, 3, 4, 100 is 96.16. One row per group and
     probability with columns ``p`` and ``value``; the value is NULL for a
     group without values.
     """
@@ -150,8 +149,10 @@ def exact_percentiles(df: DataFrame, value: str, probabilities: Sequence[float],
         F.max(F.when(F.col("_k") == F.floor("_pos"), F.col("_v"))).alias("_lo"),
         F.max(F.when(F.col("_k") == F.ceil("_pos"), F.col("_v"))).alias("_hi"),
     )
-    interpolated = F.when(hi == lo, F.col("_lo")).otherwise(
-        (hi - F.col("_pos")) * F.col("_lo") + (F.col("_pos") - lo) * F.col("_hi"))
+    # lo + d * (hi - lo) is exact when both order statistics are equal, so a
+    # threshold that falls on a tied value equals that value.
+    interpolated = F.when((hi == lo) | (F.col("_lo") == F.col("_hi")), F.col("_lo")).otherwise(
+        F.col("_lo") + (F.col("_pos") - lo) * (F.col("_hi") - F.col("_lo")))
     return agg.select(*groups, "p", interpolated.alias("value"))
 
 
