@@ -11,10 +11,18 @@ from pyspark.sql import functions as F
 from flowwatch import settings
 from flowwatch.operators.detectors import gate
 from flowwatch.operators.features import is_train
-from flowwatch.operators.ranking import percentile_value, rank_normalize, with_scalar
+from flowwatch.operators.ranking import (
+    average_rank_table,
+    percentile_value,
+    rank_normalize,
+    with_scalar,
+)
 
 DETECTORS = ("b1", "b2", "b3")
 
+__all__ = ["DETECTORS", "align_scores", "calibrated_alerts", "ensemble_scores", "gate_alerts",
+           "percentile_alerts", "rank_normalize"]
+
 
 def ensemble_scores(scores: DataFrame, detectors: Sequence[str] = DETECTORS) -> DataFrame:
     """Adds score_<d>_norm for every detector and score_ensemble, their maximum.
@@ -23,10 +31,14 @@ def ensemble_scores(scores: DataFrame, detectors: Sequence[str] = DETECTORS) ->
     table (all sensors, both periods) divided by the row count; a missing
     score counts as 0.
     """
-    out = scores
+    base = scores.withColumns({f"score_{d}": F.coalesce(F.col(f"score_{d}"), F.lit(0.0)) for d in detectors})
+    # Every rank table is computed from the same base and joined back to it,
+    # so the plan grows linearly with the number of detectors.
+    out = base
     for d in detectors:
-        out = out.withColumn(f"score_{d}", F.coalesce(F.col(f"score_{d}"), F.lit(0.0)))
-        out = rank_normalize(out, f"score_{d}", f"score_{d}_norm")
+        table = average_rank_table(base, f"score_{d}").select(
+            F.col(f"score_{d}").alias(f"_key_{d}"), F.col("_rank_norm").alias(f"score_{d}_norm"))
+        out = out.join(table, F.col(f"score_{d}").cast("double") == F.col(f"_key_{d}"), "left").drop(f"_key_{d}")
     return out.withColumn("score_ensemble", F.greatest(*[F.col(f"score_{d}_norm") for d in detectors]))
 
 
