@@ -55,6 +55,14 @@ def sample_segments(spark: SparkSession, data_dir: str, n: int = 100, seed: int
     return injection.sample_segments(tables.master_table(spark, data_dir), n=n, seed=seed)
 
 
+def anomaly_records(spark: SparkSession, data_dir: str, n: int = 100, seed: int = settings.SEED) -> DataFrame:
+    """Each drawn segment with the original and unrounded injected values of its hours."""
+    master = tables.master_table(spark, data_dir)
+    segments = injection.sample_segments(master, n=n, seed=seed)
+    injected = injection.inject_anomalies(master, injection.expand_truth(segments))
+    return injection.anomaly_records(injected, segments)
+
+
 def backtest(master: DataFrame, n: int = 100, seed: int = settings.SEED,
              scorer: Scorer = alerting.stand_in_ensemble) -> tuple[DataFrame, DataFrame]:
     """Labelled rescored test rows and the drawn segments of one injection run."""
