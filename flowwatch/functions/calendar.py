@@ -7,6 +7,16 @@ from pyspark.sql import functions as F
 
 from flowwatch import settings
 
+def wall_clock(moment) -> Column:
+    """A timestamp_ntz literal for a naive datetime (or an ISO text), read as wall clock.
+
+    The value goes through its ISO text, so neither the Python process's
+    zone nor the session zone can shift it.
+    """
+    text = moment.isoformat(sep=" ") if hasattr(moment, "isoformat") else str(moment)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 # WMO weather interpretation codes and their labels.
 WEATHER_LABELS = {
     0: "clear",

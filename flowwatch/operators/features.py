@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowwatch import settings
+from flowwatch.functions.calendar import wall_clock
 
 
 def sensor_window(key: str = "sensor_id", ts: str = "ts"):
@@ -62,7 +63,7 @@ def with_quality_flags(df: DataFrame, accuracy: str = "accuracy",
 
 def is_train(ts: Column, test_start: _dt.datetime = settings.TEST_START) -> Column:
     """Training hours are those before the test start; the test period is open-ended."""
-    return ts < F.lit(test_start).cast("timestamp_ntz")
+    return ts < wall_clock(test_start)
 
 
 def with_temporal_split(df: DataFrame, test_start: _dt.datetime = settings.TEST_START,

@@ -18,6 +18,7 @@ from flowwatch import settings
 from flowwatch.operators import ensemble, injection, matching, metrics, setops
 from flowwatch.operators.detectors import gate
 from flowwatch.operators.features import is_train
+from flowwatch.functions.calendar import wall_clock
 from flowwatch.operators.ranking import percentile_value, with_scalar
 from flowwatch.plans import alerting, tables
 
@@ -103,9 +104,12 @@ def ablation_frame(master: DataFrame, truth: DataFrame, test_start: _dt.datetime
     rows = []
     for name in ("b1", "b2", "b3"):
         score = f"score_{name}"
-        threshold = percentile_value(scores.where(is_train(F.col("ts"), test_start)), score, percentile / 100.0)
+        # The rescored table already carries the ensemble threshold, so the
+        # detector's own threshold gets a name of its own.
+        threshold = percentile_value(scores.where(is_train(F.col("ts"), test_start)), score,
+                                     percentile / 100.0, output="_own_threshold")
         alerted = with_scalar(scores, threshold).withColumn(
-            "_alert", gate(F.col(score) > F.col("threshold"), F.col("accuracy")))
+            "_alert", gate(F.col(score) > F.col("_own_threshold"), F.col("accuracy")))
         labelled = metrics.label_scores(alerted, truth, test_start, score=score, alert="_alert")
         rows.append((name, labelled))
     rows.append(("ensemble", metrics.label_scores(scores, truth, test_start)))
@@ -132,7 +136,7 @@ def summary_record(spark: SparkSession, data_dir: str, n: int = 100, seed: int =
     period = master.agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
         F.count_distinct("sensor_id").alias("n_sensors"))
-    period = period.select(F.struct("first_ts", "last_ts", F.lit(settings.TEST_START).cast("timestamp_ntz")
+    period = period.select(F.struct("first_ts", "last_ts", wall_clock(settings.TEST_START)
                                     .alias("test_start")).alias("period"), "n_sensors")
     synthetic = metrics_record(labelled).select(F.struct("*").alias("synthetic"))
     hits = matching.event_hit_rate(alerting.match_events(spark, data_dir, export=False)) \
