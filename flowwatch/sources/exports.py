@@ -160,22 +160,41 @@ def scan_date_range(raw_counts: DataFrame, first_day: str, last_day: str) -> Dat
     return ingest_flow_export(in_range).select("sensor_id", "ts", "day", "flow")
 
 
+def _bad_cells(raw: DataFrame, key: list[str], day: str, pattern: str, parse, source: str,
+               version: str = "loaded_at") -> DataFrame:
+    """Unreadable cells of the latest version of each sensor-day of one export.
+
+    Only the key and version of every row are shuffled to find the latest
+    versions; the full rows that are shuffled are those holding at least one
+    unreadable cell, found by a narrow filter. Rows equal in key and version
+    are copies, so one of them stands for all.
+    """
+    pairs = hour_column_map(raw.columns, pattern)
+    unreadable = [F.col(c).isNotNull() & parse(F.col(c)).isNull() for _, c in pairs]
+    any_bad = unreadable[0]
+    for cond in unreadable[1:]:
+        any_bad = any_bad | cond
+    latest = raw.groupBy(*key).agg(F.max(version).alias(version))
+    suspects = (raw.where(any_bad).select(*key, version, *[c for _, c in pairs])
+                .dropDuplicates([*key, version])
+                .join(latest, [*key, version], "left_semi"))
+    cells = F.array(*[F.struct(F.lit(h).alias("_hour"), F.col(c).alias("raw")) for h, c in pairs])
+    long = suspects.select(F.col("chiave").alias("sensor_id"), F.to_date(day).alias("day"), F.inline(cells))
+    return long.where(F.col("raw").isNotNull() & parse(F.col("raw")).isNull()).select(
+        F.lit(source).alias("source"), "sensor_id",
+        slot_timestamp(F.col("day"), F.col("_hour")).alias("ts"), "raw")
+
+
 def quarantine_bad_cells(raw_counts: DataFrame, raw_accuracy: DataFrame) -> DataFrame:
     """Cells that are present but unreadable: source, sensor_id, ts, raw.
 
     A count cell is listed when it is not NULL and does not parse; a
     negative count parses and is not listed. An accuracy cell is listed when
-    it is not NULL and parses to NULL, negative values included. The clean
-    tables are not changed.
+    it is not NULL and parses to NULL, negative values included. Only the
+    latest version of each sensor-day counts. The clean tables are not
+    changed.
     """
-    counts = (
-        count_cells(raw_counts)
-        .where(F.col("raw").isNotNull() & parse_count(F.col("raw")).isNull())
-        .select(F.lit("counts").alias("source"), "sensor_id", "ts", "raw")
-    )
-    accuracy = (
-        accuracy_cells(raw_accuracy)
-        .where(F.col("raw").isNotNull() & parse_accuracy(F.col("raw")).isNull())
-        .select(F.lit("accuracy").alias("source"), "sensor_id", "ts", "raw")
-    )
+    counts = _bad_cells(raw_counts, ["data", "chiave"], "data", COUNT_HOUR_PATTERN, parse_count, "counts")
+    accuracy = _bad_cells(raw_accuracy, ["data_2", "chiave"], "data_2", ACCURACY_HOUR_PATTERN,
+                          parse_accuracy, "accuracy")
     return counts.unionByName(accuracy)
