@@ -24,7 +24,6 @@ from flowwatch.sources.exports import (
     ACCURACY_HOUR_PATTERN,
     COUNT_HOUR_PATTERN,
     COUNT_METADATA,
-    ingest_accuracy_export,
     ingest_weather_payloads,
     latest_versions,
 )
@@ -48,10 +47,16 @@ def top_sensors_by_quality(raw_counts: DataFrame, raw_accuracy: DataFrame,
     Columns: rank, sensor_id, n_reliable.
     """
     candidates = raw_counts.select(F.col("chiave").alias("sensor_id")).distinct()
+    # Reliable hours are counted on each raw row before the latest version is
+    # chosen, so that choice shuffles a key, a version and one number instead
+    # of 24 text cells. Rows equal in key and version are copies.
+    reliable = [F.coalesce(parse_accuracy(F.col(c)) >= F.lit(reliable_at), F.lit(False)).cast("int")
+                for _, c in hour_column_map(raw_accuracy.columns, ACCURACY_HOUR_PATTERN)]
+    per_version = raw_accuracy.select("data_2", "chiave", "loaded_at", sum(reliable[1:], reliable[0]).alias("_n"))
     reliable_hours = (
-        ingest_accuracy_export(raw_accuracy)
-        .where(F.col("accuracy") >= F.lit(reliable_at))
-        .groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n_reliable"))
+        per_version.groupBy("data_2", "chiave")
+        .agg(F.max(F.struct("loaded_at", "_n")).alias("_v"))
+        .groupBy(F.col("chiave").alias("sensor_id")).agg(F.sum("_v._n").alias("n_reliable"))
     )
     ranked = (
         candidates.join(reliable_hours, "sensor_id", "left")
