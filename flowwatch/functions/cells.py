@@ -12,13 +12,28 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
+# The characters a plain decimal number may hold.
+NUMBER_CHARACTERS = "0123456789.+-eE"
+
+# The characters Java regular expressions call white space (\s).
+WHITESPACE = " \t\n\x0b\f\r"
+
 
 def parse_number(text: Column) -> Column:
-    """Text to a finite double, or NULL when the text is not a plain number."""
+    """Text to a finite double, or NULL when the text is not a plain number.
+
+    A text made only of digits, signs, points and exponent letters that
+    casts to a double is exactly a text matching ``NUMBER_PATTERN``: the
+    cast rejects every other arrangement of those characters, and the
+    character check rejects what the cast alone would take (NaN, Infinity,
+    type suffixes such as '1d', hexadecimal). The check is a character map
+    rather than a regular expression because it runs on every cell.
+    """
     cleaned = F.trim(text)
     value = cleaned.try_cast("double")
-    # The pattern admits no NaN or infinity text; only an overflow such as '1e999' is not finite.
-    return F.when(cleaned.rlike(NUMBER_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
+    plain = F.translate(cleaned, NUMBER_CHARACTERS, "") == F.lit("")
+    # Only an overflow such as '1e999' is not finite once the characters are plain.
+    return F.when(plain & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def parse_count(cell: Column) -> Column:
@@ -35,7 +50,9 @@ def parse_accuracy(cell: Column) -> Column:
     Blanks and one trailing '%' are removed. Unreadable text and negative
     values (the export writes '-1%' for missing) become NULL; '0%' is 0.
     """
-    stripped = F.regexp_replace(F.regexp_replace(cell, r"\s+", ""), r"%$", "")
+    compact = F.translate(cell, WHITESPACE, "")
+    stripped = F.when(compact.endswith("%"), F.substr(compact, F.lit(1), F.length(compact) - 1)) \
+        .otherwise(compact)
     value = parse_number(stripped)
     return F.when(value >= 0, value)
 

@@ -47,12 +47,22 @@ def top_sensors_by_quality(raw_counts: DataFrame, raw_accuracy: DataFrame,
     Columns: rank, sensor_id, n_reliable.
     """
     candidates = raw_counts.select(F.col("chiave").alias("sensor_id")).distinct()
-    # Reliable hours are counted on each raw row before the latest version is
+    # Reliable hours are counted per row version before the latest version is
     # chosen, so that choice shuffles a key, a version and one number instead
-    # of 24 text cells. Rows equal in key and version are copies.
-    reliable = [F.coalesce(parse_accuracy(F.col(c)) >= F.lit(reliable_at), F.lit(False)).cast("int")
-                for _, c in hour_column_map(raw_accuracy.columns, ACCURACY_HOUR_PATTERN)]
-    per_version = raw_accuracy.select("data_2", "chiave", "loaded_at", sum(reliable[1:], reliable[0]).alias("_n"))
+    # of 24 text cells. Rows equal in key and version are copies. Cells are
+    # parsed one per row after the unpivot, which keeps the generated code small.
+    # Every copy of a version adds the same 24 cells, so the reliable cells of
+    # one copy are those of all copies times 24 over all cells of the version.
+    pairs = hour_column_map(raw_accuracy.columns, ACCURACY_HOUR_PATTERN)
+    cells = F.array(*[F.struct(F.col(c).alias("_cell")) for _, c in pairs])
+    per_version = (
+        raw_accuracy.select("data_2", "chiave", "loaded_at", F.inline(cells))
+        .groupBy("data_2", "chiave", "loaded_at")
+        .agg(F.count_if(parse_accuracy(F.col("_cell")) >= F.lit(reliable_at)).alias("_reliable"),
+             F.count(F.lit(1)).alias("_cells"))
+        .select("data_2", "chiave", "loaded_at",
+                F.expr(f"_reliable * {len(pairs)} div _cells").alias("_n"))
+    )
     reliable_hours = (
         per_version.groupBy("data_2", "chiave")
         .agg(F.max(F.struct("loaded_at", "_n")).alias("_v"))

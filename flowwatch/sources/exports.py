@@ -165,24 +165,20 @@ def _bad_cells(raw: DataFrame, key: list[str], day: str, pattern: str, parse, so
     """Unreadable cells of the latest version of each sensor-day of one export.
 
     Only the key and version of every row are shuffled to find the latest
-    versions; the full rows that are shuffled are those holding at least one
-    unreadable cell, found by a narrow filter. Rows equal in key and version
-    are copies, so one of them stands for all.
+    versions; of the cells, only the unreadable ones are shuffled, found by
+    a narrow filter after the unpivot. Rows equal in key and version are
+    copies, so one of them stands for all.
     """
     pairs = hour_column_map(raw.columns, pattern)
-    unreadable = [F.col(c).isNotNull() & parse(F.col(c)).isNull() for _, c in pairs]
-    any_bad = unreadable[0]
-    for cond in unreadable[1:]:
-        any_bad = any_bad | cond
     latest = raw.groupBy(*key).agg(F.max(version).alias(version))
-    suspects = (raw.where(any_bad).select(*key, version, *[c for _, c in pairs])
-                .dropDuplicates([*key, version])
-                .join(latest, [*key, version], "left_semi"))
     cells = F.array(*[F.struct(F.lit(h).alias("_hour"), F.col(c).alias("raw")) for h, c in pairs])
-    long = suspects.select(F.col("chiave").alias("sensor_id"), F.to_date(day).alias("day"), F.inline(cells))
-    return long.where(F.col("raw").isNotNull() & parse(F.col("raw")).isNull()).select(
-        F.lit(source).alias("source"), "sensor_id",
-        slot_timestamp(F.col("day"), F.col("_hour")).alias("ts"), "raw")
+    bad = (raw.select(*key, version, F.inline(cells))
+           .where(F.col("raw").isNotNull() & parse(F.col("raw")).isNull())
+           .dropDuplicates([*key, version, "_hour"])
+           .join(latest, [*key, version], "left_semi"))
+    return bad.select(
+        F.lit(source).alias("source"), F.col("chiave").alias("sensor_id"),
+        slot_timestamp(F.to_date(day), F.col("_hour")).alias("ts"), "raw")
 
 
 def quarantine_bad_cells(raw_counts: DataFrame, raw_accuracy: DataFrame) -> DataFrame:
