@@ -156,8 +156,13 @@ ENSEMBLE_COLUMNS = ["sensor_id", "ts", "score_b1", "score_b2", "score_b3", "scor
 
 
 def stand_in_ensemble(master: DataFrame) -> DataFrame:
-    """Master rows with the three statistical scores and the ensemble score."""
-    return ensemble.ensemble_scores(detectors.statistical_scores(master))
+    """Master rows with the three statistical scores and the ensemble score.
+
+    The ensemble reads the scores four times (three rank tables and the
+    rows), so a reliable checkpoint in the shared checkpoint folder keeps
+    the windowed medians of the robust z-score from being computed again.
+    """
+    return ensemble.ensemble_scores(detectors.statistical_scores(master).checkpoint())
 
 
 def ensemble_table(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
