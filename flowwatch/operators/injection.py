@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowwatch import settings
+from flowwatch.functions.calendar import wall_clock
 
 # Anomaly kinds: weight, shortest and longest duration in hours.
 KINDS = {
@@ -105,9 +106,9 @@ def sample_segments(master: DataFrame, n: int = 100, seed: int = settings.SEED,
                             "_island_end")
     eligible = slots.join(starts, ["sensor_id", "_start"]).where(
         F.col("_start") + F.col("duration_hours") - 1 <= F.col("_island_end"))
-    eligible = eligible.where(F.col("start_ts") >= F.lit(window_start).cast("timestamp_ntz"))
+    eligible = eligible.where(F.col("start_ts") >= wall_clock(window_start))
     if window_end is not None:
-        eligible = eligible.where(F.col("start_ts") <= F.lit(window_end).cast("timestamp_ntz"))
+        eligible = eligible.where(F.col("start_ts") <= wall_clock(window_end))
     picked = None
     for name, quota in kind_quotas(n, kinds).items():
         if quota == 0:

@@ -522,7 +522,9 @@ def sensor_timeline(spark: SparkSession, data_dir: str, sensors: DataFrame | Non
     if sensors is None:
         sensors = top_by_mean(master, 3).select("sensor_id")
     window = (F.col("ts") >= F.to_timestamp_ntz(F.lit(start))) & (F.col("ts") < F.to_timestamp_ntz(F.lit(end)))
-    rows = master.where(window).join(F.broadcast(sensors.select("sensor_id")), "sensor_id", "left_semi")
+    # The caller's sensor table has no size bound, so adaptive execution picks
+    # the join after measuring it; the default three sensors become a broadcast.
+    rows = master.where(window).join(sensors.select("sensor_id"), "sensor_id", "left_semi")
     cal = calibrated_table(spark, data_dir).where(window).select("sensor_id", "ts", "score_ensemble", "alert")
     return rows.select("sensor_id", "ts", "flow", F.col("rolling_mean_24h").alias("prediction")) \
         .join(cal, KEY, "left").orderBy("sensor_id", "ts")
