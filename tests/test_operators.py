@@ -220,3 +220,38 @@ def test_sampled_segments_are_disjoint_and_reliable(spark):
     assert again == {(r.sensor_id, r.start_ts, r.kind) for r in seg_rows}
     quotas = injection.kind_quotas(40)
     assert sum(quotas.values()) == 40 and quotas["spike"] == 12 and quotas["shift"] == 8
+
+
+def _rank_ok(values, reported, p, tolerance=0.01):
+    """True when ``reported`` is one of ``values`` and some rank it holds is near p * n."""
+    import bisect
+
+    values = sorted(values)
+    n = len(values)
+    lo, hi = bisect.bisect_left(values, reported), bisect.bisect_right(values, reported)
+    if lo == hi:
+        return False
+    target = p * n
+    return lo - tolerance * n <= target <= hi + tolerance * n
+
+
+def test_approx_percentiles_stay_within_rank_error(spark, sf_dir):
+    from flowwatch.operators import profiles
+    from flowwatch.plans import tables
+
+    built = spark.createDataFrame(
+        [(1, 5.0)] + [(2, float(v)) for v in [0, 0, 0, 0, 7, 7, 100]] + [(2, None), (3, None)]
+        + [(4, float(v % 13)) for v in range(1000)],
+        "sensor_id long, flow double")
+    flows = tables.flow_table(spark, sf_dir).select("sensor_id", "flow").unionByName(
+        built.withColumn("sensor_id", F.col("sensor_id") - 10_000))
+    got = profiles.approx_percentiles(flows).collect()
+    exact = flows.where(F.col("flow").isNotNull()).groupBy("sensor_id").agg(
+        F.collect_list("flow").alias("v")).collect()
+    values = {r["sensor_id"]: r["v"] for r in exact}
+    assert {r["sensor_id"] for r in got} == set(values)
+    for r in got:
+        v = values[r["sensor_id"]]
+        assert r["n"] == len(v)
+        for name, p in (("p05", 0.05), ("p50", 0.5), ("p95", 0.95)):
+            assert _rank_ok(v, r[name], p), (r["sensor_id"], name, r[name])
