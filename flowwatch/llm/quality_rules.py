@@ -58,12 +58,12 @@ BASE_RULES = (
 
 #: The thresholds for ordinary prose.
 RULES = (
-    Rule("word length", "word_chars / n_words", least=2, most=12),
-    Rule("symbols per word", "n_symbols / n_words", most=0.1),
-    Rule("exclamation marks per word", "n_exclamations / n_words", most=0.1),
-    Rule("stop words per word", "n_stop_words / n_words", least=0.04),
-    Rule("words equal to the one before", "n_doubled_words / n_words", most=0.3),
-    Rule("repeated lines", "n_dup_lines / n_lines", most=0.3),
+    Rule("word length", "try_divide(word_chars, n_words)", least=2, most=12),
+    Rule("symbols per word", "try_divide(n_symbols, n_words)", most=0.1),
+    Rule("exclamation marks per word", "try_divide(n_exclamations, n_words)", most=0.1),
+    Rule("stop words per word", "try_divide(n_stop_words, n_words)", least=0.04),
+    Rule("words equal to the one before", "try_divide(n_doubled_words, n_words)", most=0.3),
+    Rule("repeated lines", "try_divide(n_dup_lines, n_lines)", most=0.3),
 )
 
 
