@@ -96,7 +96,7 @@ def _totals(asked: pd.DataFrame) -> pd.DataFrame:
     counts = np.concatenate([np.frombuffer(c, "<u4") for c in asked["counts"]])
     totals = np.bincount(place, counts, len(table))[place].astype("<f4")
     ends = np.cumsum([len(k) for k in keys])
-    return pd.DataFrame({"block": asked["block"], "part": asked["part"],
+    return pd.DataFrame({"block": asked["block"].tolist(), "part": asked["part"].tolist(),
                          "totals": [t.tobytes() for t in np.split(totals, ends[:-1])]})
 
 

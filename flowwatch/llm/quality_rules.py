@@ -10,6 +10,7 @@ Equal rows get equal results. A text of any length is measured whole.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,19 +79,21 @@ def measured(docs: DataFrame) -> DataFrame:
     Repeated passages are found by hashing every window of eight words. Only
     a text with a hash that comes twice pays for the rest: its windows are
     sorted by hash, those equal to a neighbour are kept, and each adds the
-    words that the one before it didn't cover.
+    words that the one before it didn't cover. The words of a window are
+    fetched one by one, as ``slice`` copies the whole array each time.
     """
     text = F.col("text")
     blank = SPACES.replace("\n", "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, blank, "") != "")
-    spaced = F.translate(F.lower(text), SPACES + ".,;:!?", " " * (len(SPACES) + 6))
+    marks = SPACES + ".,;:!?"
+    spaced = F.translate(text, marks + ascii_uppercase, " " * len(marks) + ascii_lowercase)
     return (
         docs.select(F.struct("*").alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
         .withColumns({"words": words_of(text), "lines": lines})
         .withColumns({
             "windows": F.expr(
-                f"CASE WHEN size(words) > {WINDOW} THEN transform(sequence(1, size(words) - {WINDOW - 1}),"
-                f" i -> xxhash64(slice(words, i, {WINDOW}))) END"),
+                f"CASE WHEN size(words) > {WINDOW} THEN transform(sequence(0, size(words) - {WINDOW}),"
+                f" i -> xxhash64({', '.join(f'get(words, i + {k})' for k in range(WINDOW))})) END"),
             "n_words": F.size("words").cast("long"),
             "word_chars": F.char_length(F.translate(text, SPACES, "")).cast("long"),
             "n_symbols": _count_of(SYMBOLS),
@@ -126,8 +129,12 @@ def judged(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 
 def passing(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The rows of ``docs`` that pass, with the columns they came with."""
-    return judged(docs, rules).where("kept").select("doc.*")
+    """The rows of ``docs`` that pass, with the columns they came with.
+
+    A filter would be moved below the projections and repeat the measures
+    within each other; a generator that gives one row or none stays in place.
+    """
+    return judged(docs, rules).select(F.inline(F.when(F.col("kept"), F.array("doc"))))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,5 +39,5 @@ def stored(df: DataFrame, step: str) -> DataFrame:
     the work before them and several readers don't compute it again.
     """
     folder = new_folder(df.sparkSession, step)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
