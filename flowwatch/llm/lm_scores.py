@@ -77,6 +77,8 @@ def _asked(partitions: int):
         for batch in batches:
             for row in batch.itertuples(index=False):
                 single, pairs = _ngrams(np.asarray(row.lengths), row.vocabulary, row.words)
+                if not len(single):
+                    continue
                 keys, counts = np.unique(np.concatenate([single, pairs[pairs != 0]]), return_counts=True)
                 part = (keys % np.uint64(partitions)).astype(np.int64)
                 order = np.argsort(part, kind="stable")
@@ -85,7 +87,7 @@ def _asked(partitions: int):
                     "part": found, "block": row.block,
                     "keys": [k.tobytes() for k in np.split(keys[order], first[1:])],
                     "counts": [c.astype("<u4").tobytes() for c in np.split(counts[order], first[1:])],
-                }) if len(keys) else pd.DataFrame({"part": [], "block": [], "keys": [], "counts": []})
+                })
     return run
 
 

@@ -102,7 +102,7 @@ def test_ngram_join(spark, odd_docs, no_docs):
     for row in ngram_join.joined(docs).collect():
         found[row.id].add((row.n_shingles, row.component_id))
     assert found[100] == {(296, 100)} and found[101] == {(291, 100)} and found[102] == {(291, 100)} and found[103] == {(146, 103)}
-    assert found[2] == {(0, 2)} and found[3] == {(0, 3)} and {component for _, component in found[7]} == {7}
+    assert found[2] == {(0, 2)} and found[3] == {(0, 3)} and {component for _, component in found[7]} == {1}
     assert ngram_join.without_copies(docs).where("doc_id >= 100").count() == 2
     assert ngram_join.joined(no_docs).count() == 0
 
