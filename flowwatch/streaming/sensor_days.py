@@ -8,9 +8,10 @@ a dynamic partition overwrite. Untouched days are never rewritten, so a
 merge costs what the batch touches, and a late correction of an old day
 rewrites only that day.
 
-A progress log beside the data records every committed batch. A restarted
-run skips committed batches, and since a merge keeps the greatest version,
-replaying a batch changes nothing. The streaming job runs the same merge in
+A progress log beside the data records every committed batch with a digest
+of its rows. A restarted run skips batches whose rows are all merged; rows
+that land later in an old period change the digest, so the period is merged
+again. Since a merge keeps the greatest version, replaying changes nothing. The streaming job runs the same merge in
 ``foreachBatch`` with the stream's own checkpoint, so a restarted stream
 neither loses nor doubles rows.
 """
@@ -18,6 +19,7 @@ neither loses nor doubles rows.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +29,6 @@ from pyspark.sql.types import StructType
 from flowwatch.functions.cells import hour_column_map, parse_count
 from flowwatch.plans.common_sql import parse_number_sql
 from flowwatch.session import work_dir
-from flowwatch.sources import store
 from flowwatch.sources.exports import COUNT_HOUR_PATTERN, latest_versions, read_table
 
 KEY = ["data", "chiave"]
@@ -35,13 +36,20 @@ PROGRESS = "_progress"
 OWNER_MARK = "_flowwatch_sensor_days"
 
 
-def _committed(spark: SparkSession, table_path: str) -> int | None:
+def _digest(batch: DataFrame) -> str:
+    """A digest of the rows of a batch, whatever their order."""
+    rows = F.xxhash64(*batch.columns).cast("decimal(38,0)")
+    count, total = batch.agg(F.count("*"), F.sum(rows)).first()
+    return f"{count}:{total}"
+
+
+def _committed(spark: SparkSession, table_path: str, batch_id: int, digest: str) -> bool:
+    """Whether this batch was merged with exactly these rows."""
     try:
-        rows = spark.read.schema("batch long, committed timestamp_ntz").json(
-            f"{table_path}/{PROGRESS}").agg(F.max("batch").alias("b")).collect()
+        log = spark.read.schema("batch long, digest string, committed timestamp_ntz").json(f"{table_path}/{PROGRESS}")
+        return not log.where((F.col("batch") == batch_id) & (F.col("digest") == digest)).isEmpty()
     except AnalysisException:
-        return None
-    return rows[0]["b"] if rows else None
+        return False
 
 
 def _check_owned(spark: SparkSession, table_path: str) -> bool:
@@ -64,9 +72,9 @@ def read_sensor_days(spark: SparkSession, table_path: str, schema: StructType) -
 
 
 def merge_sensor_days(spark: SparkSession, batch: DataFrame, table_path: str, batch_id: int) -> bool:
-    """Merges one landed batch into the stored table; returns False if it was already merged."""
-    done = _committed(spark, table_path)
-    if done is not None and batch_id <= done:
+    """Merges one landed batch into the stored table; returns False if its rows were already merged."""
+    digest = _digest(batch)
+    if _committed(spark, table_path, int(batch_id), digest):
         return False
     schema = batch.schema
     incoming = latest_versions(batch, KEY)
@@ -83,7 +91,8 @@ def merge_sensor_days(spark: SparkSession, batch: DataFrame, table_path: str, ba
     merged = merged.checkpoint()
     merged.repartition("data").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("data").parquet(table_path)
-    record = spark.createDataFrame([(int(batch_id), _dt.datetime.now())], "batch long, committed timestamp_ntz")
+    record = spark.createDataFrame([(int(batch_id), digest, _dt.datetime.now())],
+                                   "batch long, digest string, committed timestamp_ntz")
     record.coalesce(1).write.mode("append").json(f"{table_path}/{PROGRESS}")
     return True
 
@@ -108,10 +117,15 @@ def merge_landed(spark: SparkSession, landing: DataFrame, table_path: str, batch
     return read_sensor_days(spark, table_path, landing.schema)
 
 
+def _table_name(data_dir: str) -> str:
+    """The same name for a landing folder whatever files it holds, so a table outlives new landings."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
 def upsert_sensor_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count landing table merged quarter by quarter into a stored sensor-day table."""
     counts = read_table(spark, data_dir, "loop_counts")
-    path = work_dir(spark, "sensor_days", store.input_signature(counts))
+    path = work_dir(spark, "sensor_days", _table_name(data_dir))
     return merge_landed(spark, counts, path, landing_batch(F.col("loaded_at")))
 
 
@@ -132,17 +146,18 @@ def day_totals(latest: DataFrame) -> DataFrame:
                          missing.cast("int").alias("n_missing"))
 
 
-def stream_sensor_day_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sensor_day_latest(spark: SparkSession, data_dir: str, files_per_batch: int = 100) -> DataFrame:
     """Reads the count landing table as a stream and keeps the latest version of every sensor-day.
 
     The stream is processed to its end (an available-now trigger) and the
     per-day totals of the stored table are returned.
     """
     counts = read_table(spark, data_dir, "loop_counts")
-    base = work_dir(spark, "sensor_day_stream", store.input_signature(counts))
+    base = work_dir(spark, "sensor_day_stream", _table_name(data_dir))
     table_path = f"{base}/table"
-    source = spark.readStream.schema(counts.schema).option("maxFilesPerTrigger", 1) \
-        .option("pathGlobFilter", "loop_counts.parquet").parquet(data_dir)
+    # The table may be one file or a folder of part files.
+    source = spark.readStream.schema(counts.schema).option("maxFilesPerTrigger", files_per_batch) \
+        .parquet(f"{data_dir.rstrip('/')}/loop_counts*.parquet")
     query = (
         source.writeStream
         .foreachBatch(lambda df, epoch: merge_sensor_days(df.sparkSession, df, table_path, epoch))
