@@ -82,8 +82,11 @@ def histogram(spark: SparkSession, df: DataFrame, column: str = "flow", bins: in
         values = values.select(F.col(column).cast("double").alias("_x"))
     bounds = values.agg(F.min("_x").alias("_min"), F.max("_x").alias("_max"))
     width = (F.col("_max") - F.col("_min")) / F.lit(float(bins))
-    index = F.when(F.col("_max") == F.col("_min"), F.lit(1)).otherwise(
-        F.least(F.floor((F.col("_x") - F.col("_min")) / width).cast("int") + F.lit(1), F.lit(bins)))
+    guess = F.floor((F.col("_x") - F.col("_min")) / width).cast("int") + F.lit(1)
+    # Rounding can put a value on an edge one bin off; the edges as returned decide.
+    placed = (F.when(F.col("_x") >= F.col("_min") + guess * width, guess + 1)
+              .when(F.col("_x") < F.col("_min") + (guess - 1) * width, guess - 1).otherwise(guess))
+    index = F.when(F.col("_max") == F.col("_min"), F.lit(1)).otherwise(F.least(placed, F.lit(bins)))
     counted = with_scalar(values, bounds).groupBy(index.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     # The bin numbers are a parameter, independent of the data size.
     grid = with_scalar(spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")), bounds)

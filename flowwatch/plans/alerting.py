@@ -322,7 +322,7 @@ def export_once(spark: SparkSession, df: DataFrame, name: str, signature: str,
     folder = work_dir(spark, "exports", name, signature)
     done = f"{folder}/_done"
     if store.latest_build(spark, done) is None:
-        store.export_csv(df.coalesce(1), f"{folder}/csv-{store.uuid.uuid4().hex[:8]}", json_columns)
+        store.export_csv(df, f"{folder}/csv-{store.uuid.uuid4().hex[:8]}", json_columns)
         store.write_build(spark, spark.createDataFrame([(name,)], "name string"), done)
     return folder
 
@@ -336,7 +336,7 @@ def alert_report(spark: SparkSession, data_dir: str, export: bool = True) -> Dat
     master = tables.master_table(spark, data_dir)
     report = alert_report_frame(calibrated_table(spark, data_dir), ensemble_table(spark, data_dir), master)
     signature = store.input_signature(master)
-    stored = store.materialize(spark, work_dir(spark, "alert_report", signature), lambda: report.coalesce(1))
+    stored = store.materialize(spark, work_dir(spark, "alert_report", signature), lambda: report)
     ordered = stored.orderBy(F.asc("ts"), F.desc("score_ensemble"), F.asc("sensor_id"))
     if export:
         export_once(spark, ordered, "alert_report", signature)

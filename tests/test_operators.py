@@ -255,3 +255,13 @@ def test_approx_percentiles_stay_within_rank_error(spark, sf_dir):
         assert r["n"] == len(v)
         for name, p in (("p05", 0.05), ("p50", 0.5), ("p95", 0.95)):
             assert _rank_ok(v, r[name], p), (r["sensor_id"], name, r[name])
+
+
+def test_histogram_bins_hold_what_their_edges_say(spark):
+    from flowwatch.operators.profiles import histogram
+
+    values = [float(x) for x in range(89)]
+    rows = histogram(spark, spark.createDataFrame([(x,) for x in values], "flow double")).collect()
+    for row in rows:
+        inside = [x for x in values if row.lo <= x < row.hi or (row.bin == len(rows) and x == max(values))]
+        assert row["count"] == len(inside), row
