@@ -20,7 +20,9 @@ from flowwatch.operators.detectors import gate
 from flowwatch.operators.features import is_train
 from flowwatch.functions.calendar import wall_clock
 from flowwatch.operators.ranking import percentile_value, with_scalar
-from flowwatch.plans import alerting, tables
+from flowwatch.plans import alerting, models, tables
+from flowwatch.session import work_dir
+from flowwatch.sources import store
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -44,13 +46,6 @@ def rescore(master: DataFrame, scorer: Scorer = alerting.stand_in_ensemble,
     return alerts.withColumn("alert", gate(F.col("alert"), F.col("accuracy")))
 
 
-def labelled_scores(master: DataFrame, truth: DataFrame, scorer: Scorer = alerting.stand_in_ensemble,
-                    test_start: _dt.datetime = settings.TEST_START) -> DataFrame:
-    """Test rows of the rescored injected panel with their labels."""
-    scores = rescore(injected_master(master, truth), scorer)
-    return metrics.label_scores(scores, truth, test_start).checkpoint()
-
-
 def sample_segments(spark: SparkSession, data_dir: str, n: int = 100, seed: int = settings.SEED) -> DataFrame:
     """Up to n disjoint, wholly reliable runs of test hours with a random kind and intensity."""
     return injection.sample_segments(tables.master_table(spark, data_dir), n=n, seed=seed)
@@ -64,22 +59,29 @@ def anomaly_records(spark: SparkSession, data_dir: str, n: int = 100, seed: int
     return injection.anomaly_records(injected, segments)
 
 
-def backtest(master: DataFrame, n: int = 100, seed: int = settings.SEED,
-             scorer: Scorer = alerting.stand_in_ensemble) -> tuple[DataFrame, DataFrame]:
-    """Labelled rescored test rows and the drawn segments of one injection run."""
-    segments = injection.sample_segments(master, n=n, seed=seed)
-    truth = injection.expand_truth(segments)
-    return labelled_scores(master, truth, scorer), segments
-
-
 def injection_backtest(spark: SparkSession, data_dir: str, n: int = 100, seed: int = settings.SEED) -> DataFrame:
-    """Inject anomalies into test hours, rescore, gate and measure: one row of metrics.
+    """Inject anomalies into test hours, rescore with the three models, gate and measure: one row of metrics.
 
     Columns: the alert metrics, average_precision and recall_by_kind (a map
     from anomaly kind to recall).
     """
-    labelled, _ = backtest(tables.master_table(spark, data_dir), n, seed)
-    return metrics_record(labelled)
+    return metrics_record(metrics.label_scores(
+        model_rescored(spark, data_dir, n, seed), injected_truth(spark, data_dir, n, seed)))
+
+
+def injected_truth(spark: SparkSession, data_dir: str, n: int, seed: int) -> DataFrame:
+    """The labelled hours of one injection run, stored once."""
+    master = tables.master_table(spark, data_dir)
+    path = work_dir(spark, "injected_truth", store.input_signature(master, params=f"{n}-{seed}"))
+    return store.materialize(spark, path, lambda: injection.expand_truth(injection.sample_segments(master, n=n, seed=seed)))
+
+
+def model_rescored(spark: SparkSession, data_dir: str, n: int, seed: int) -> DataFrame:
+    """The injected panel scored by the three models and their ensemble, stored once for all measures."""
+    master = tables.master_table(spark, data_dir)
+    path = work_dir(spark, "model_rescored", store.input_signature(master, params=f"{n}-{seed}"))
+    return store.materialize(spark, path, lambda: rescore(
+        injected_master(master, injected_truth(spark, data_dir, n, seed)), models.model_scorer(spark, data_dir)))
 
 
 def metrics_record(labelled: DataFrame) -> DataFrame:
@@ -97,10 +99,14 @@ def ablation_frame(master: DataFrame, truth: DataFrame, test_start: _dt.datetime
 
     A detector alerts above the percentile of its own raw score over
     training rows, on reliable hours; the ensemble keeps its alerts (the
-    percentile of all rows, gated). One row per detector with precision,
-    recall, f_beta, average_precision, alert_rate and the counts.
+    percentile of all rows, gated). One row per detector.
     """
-    scores = rescore(injected_master(master, truth))
+    return compared(rescore(injected_master(master, truth)), truth, test_start, percentile)
+
+
+def compared(scores: DataFrame, truth: DataFrame, test_start: _dt.datetime = settings.TEST_START,
+             percentile: float = settings.ENSEMBLE_PERCENTILE) -> DataFrame:
+    """Counts and measures of each detector and the ensemble over rescored rows."""
     rows = []
     for name in ("b1", "b2", "b3"):
         score = f"score_{name}"
@@ -116,29 +122,38 @@ def ablation_frame(master: DataFrame, truth: DataFrame, test_start: _dt.datetime
     out = None
     for name, labelled in rows:
         part = with_scalar(metrics.alert_metrics(labelled), metrics.average_precision(labelled)) \
-            .select(F.lit(name).alias("detector"), "precision", "recall", "f_beta", "average_precision",
-                    "alert_rate", "n_rows", "n_labels", "n_alerts", "tp")
+            .select(F.lit(name).alias("detector"), "n_rows", "n_labels", "n_alerts", "tp", "precision", "recall",
+                    "f_beta", "average_precision", "alert_rate")
         out = part if out is None else out.unionByName(part)
     return out
 
 
 def ablation(spark: SparkSession, data_dir: str, n: int = 100, seed: int = settings.SEED) -> DataFrame:
-    """Ablation on one injection run: each detector alone and the ensemble."""
-    master = tables.master_table(spark, data_dir)
-    truth = injection.expand_truth(injection.sample_segments(master, n=n, seed=seed))
-    return ablation_frame(master, truth)
+    """Each fast detector alone and their ensemble, the one behind the daily report, on one injection run."""
+    return ablation_frame(tables.master_table(spark, data_dir), injected_truth(spark, data_dir, n, seed))
+
+
+def model_ablation(spark: SparkSession, data_dir: str, n: int = 100, seed: int = settings.SEED) -> DataFrame:
+    """Each of the three models alone and their ensemble on one injection run, also written as CSV."""
+    signature = store.input_signature(tables.master_table(spark, data_dir), params=f"{n}-{seed}")
+    stored = store.materialize(
+        spark, work_dir(spark, "model_ablation", signature),
+        lambda: compared(model_rescored(spark, data_dir, n, seed), injected_truth(spark, data_dir, n, seed)))
+    alerting.export_once(spark, stored, "model_ablation", signature)
+    return stored
 
 
 def summary_record(spark: SparkSession, data_dir: str, n: int = 100, seed: int = settings.SEED) -> DataFrame:
     """The nested evaluation record; every part is a one-row DataFrame combined by broadcast."""
     master = tables.master_table(spark, data_dir)
-    labelled, _ = backtest(master, n, seed)
     period = master.agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
         F.count_distinct("sensor_id").alias("n_sensors"))
     period = period.select(F.struct("first_ts", "last_ts", wall_clock(settings.TEST_START)
                                     .alias("test_start")).alias("period"), "n_sensors")
-    synthetic = metrics_record(labelled).select(F.struct("*").alias("synthetic"))
+    synthetic = injection_backtest(spark, data_dir, n, seed).select(F.struct("*").alias("synthetic"))
+    compared_models = model_ablation(spark, data_dir, n, seed).agg(
+        F.sort_array(F.collect_list(F.struct("*"))).alias("ablation"))
     hits = matching.event_hit_rate(alerting.match_events(spark, data_dir, export=False)) \
         .select(F.struct("*").alias("events"))
     matrix = alerting.stability_matrix(spark, data_dir, export=False)
@@ -157,22 +172,19 @@ def summary_record(spark: SparkSession, data_dir: str, n: int = 100, seed: int =
         F.lit("beta"), F.lit(str(settings.BETA)),
     ).alias("settings"))
     out = period
-    for part in (synthetic, hits, stability, config):
+    for part in (synthetic, compared_models, hits, stability, config):
         out = with_scalar(out, part)
     return out
 
 
 def evaluation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One nested record: period, sensors, metrics, event hits, stability and settings."""
+    """One nested record: period, sensors, metrics, ablation, event hits, stability and settings."""
     return summary_record(spark, data_dir)
 
 
 def evaluate_system(spark: SparkSession, data_dir: str, n: int = 100, seed: int = settings.SEED) -> DataFrame:
-    """The whole evaluation: writes the metrics record as JSON, exports the
-    event matches and the stability matrix as CSV, and returns the summary record."""
-    from flowwatch.session import work_dir
-    from flowwatch.sources import store
-
+    """The whole evaluation: writes the metrics record as JSON, exports the ablation,
+    event matches and stability matrix as CSV, and returns the summary record."""
     summary = summary_record(spark, data_dir, n, seed)
     signature = store.input_signature(tables.master_table(spark, data_dir), params=f"{n}-{seed}")
     path = work_dir(spark, "evaluation", signature)

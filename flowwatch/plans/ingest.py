@@ -94,6 +94,17 @@ SELECT sensor_id, ts, accuracy, coalesce(accuracy >= 80, false) AS is_reliable,
 FROM accuracy"""
 
 
+def union_yearly_exports(spark: SparkSession, years: dict[str, DataFrame]) -> DataFrame:
+    """One wide table of all yearly exports; each year is stored, and read from there the next time.
+
+    years: the landed export of each year by its name. Their columns may differ.
+    """
+    return exports.union_exports(
+        store.materialize(spark, work_dir(spark, "yearly_exports", store.input_signature(export, params=year)),
+                          lambda export=export: export)
+        for year, export in years.items())
+
+
 def top_sensors_by_quality(spark: SparkSession, data_dir: str, n: int = settings.N_SENSORS) -> DataFrame:
     """The n sensors with most reliable accuracy hours among those that report counts."""
     return choose_sensors(tables.raw(spark, data_dir, "loop_counts"),

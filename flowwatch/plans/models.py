@@ -52,7 +52,9 @@ def isolation_scores(master: DataFrame, contamination: float = settings.CONTAMIN
     Incomplete rows score 0 and are not scored. Alerts lie above the
     1 - contamination quantile of all scored rows, gated.
     """
-    train = features.training_rows(master, test_start=test_start)
+    complete = [f"{name} IS NOT NULL" for name in settings.MODEL_FEATURES]
+    # The forest needs no count, only the features.
+    train = master.where(features.is_train(F.col("ts"), test_start) & F.col("is_reliable")).where(" AND ".join(complete))
     model = iforest.fit(train, n_trees=n_trees, seed=seed)
     scored = iforest.score(master, model, "_s").checkpoint()
     train_keys = train.select(*KEY).withColumn("_fit", F.lit(True))
@@ -65,13 +67,38 @@ def isolation_scores(master: DataFrame, contamination: float = settings.CONTAMIN
     return detectors.contamination_alerts(out, contamination)
 
 
-def forecast_scores(master: DataFrame, max_iter: int = settings.N_TREES, seed: int = settings.SEED,
-                    test_start: _dt.datetime = settings.TEST_START) -> DataFrame:
-    """B3: boosted-tree forecast, residuals scored by each sensor's training spread."""
+def forecasts(master: DataFrame, max_iter: int = settings.N_TREES, seed: int = settings.SEED,
+              test_start: _dt.datetime = settings.TEST_START) -> DataFrame:
+    """(sensor_id, ts, prediction) of the boosted trees fitted on training rows.
+
+    Every hour with all features has a forecast, whether it was counted or not.
+    """
     train = features.training_rows(master, test_start=test_start)
     model = forecast.fit(train, max_iter=max_iter, seed=seed)
-    predicted = forecast.predict(master, model).checkpoint()
-    return detectors.residual_scores(predicted, "prediction", test_start=test_start)
+    return forecast.predict(master, model).select(*KEY, "prediction")
+
+
+def forecast_scores(master: DataFrame, predictions: DataFrame,
+                    test_start: _dt.datetime = settings.TEST_START) -> DataFrame:
+    """B3: residuals of the forecasts, scored by each sensor's training spread."""
+    return detectors.residual_scores(master.join(predictions, KEY, "left"), "prediction", test_start=test_start)
+
+
+def model_ensemble(master: DataFrame, isolation: DataFrame | None = None,
+                   predictions: DataFrame | None = None) -> DataFrame:
+    """Master rows with the scores of the three models and the ensemble score.
+
+    isolation, predictions: results of ``isolation_scores`` and ``forecasts``
+    on a panel with the same features and training rows; both models read
+    nothing else, so they needn't be fitted again. By default they are.
+    """
+    isolation = isolation_scores(master) if isolation is None else isolation
+    predictions = forecasts(master) if predictions is None else predictions
+    scored = master
+    for name, part in (("b1", seasonal_scores(master)), ("b2", isolation), ("b3", forecast_scores(master, predictions))):
+        scored = scored.join(part.select(*KEY, F.col("score").alias(f"score_{name}")), KEY, "left")
+    # The ensemble reads the scores four times.
+    return ensemble.ensemble_scores(scored.checkpoint())
 
 
 def _stored(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
@@ -99,11 +126,35 @@ def isolation_detector(spark: SparkSession, data_dir: str) -> DataFrame:
                    lambda m: isolation_scores(m).select(*KEY, "score", "is_scored", "threshold", "alert"))
 
 
+def forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored forecasts of every master row."""
+    return _stored(spark, data_dir, "forecasts", forecasts)
+
+
 def forecast_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """B3 predictions, residuals, sigma, scores and gated alerts on every master row."""
     return _stored(spark, data_dir, "forecast_detector",
-                   lambda m: forecast_scores(m).select(*KEY, "flow", "prediction", "residual", "sigma", "score",
-                                                       "alert"))
+                   lambda m: forecast_scores(m, forecast_table(spark, data_dir)).select(
+                       *KEY, "flow", "prediction", "residual", "sigma", "score", "alert"))
+
+
+def filled_counts(master: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Flows with missing hours taken from the forecast; a negative forecast counts as 0."""
+    return master.select(*KEY, "flow").join(predictions, KEY, "left").withColumns({
+        "flow_filled": F.coalesce("flow", F.greatest("prediction", F.when(F.col("prediction").isNotNull(), F.lit(0.0)))),
+        "is_forecast": F.col("flow").isNull() & F.col("prediction").isNotNull(),
+    })
+
+
+def fill_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master's flows with gaps closed by the forecast, so timelines and totals are whole."""
+    return filled_counts(tables.master_table(spark, data_dir), forecast_table(spark, data_dir))
+
+
+def model_scorer(spark: SparkSession, data_dir: str):
+    """Scores a panel whose flows differ from the stored master's in test hours only."""
+    isolation, predictions = isolation_detector(spark, data_dir), forecast_table(spark, data_dir)
+    return lambda master: model_ensemble(master, isolation, predictions)
 
 
 def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,18 +167,31 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return ensemble.align_scores(frames)
 
 
-def detect_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores the master with the three models, combines them, calibrates the
-    threshold on training hours and returns the gated alert report; the
-    report and the test-period episodes are also written as CSV."""
+def model_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert report of the three models, stored as a table and written as CSV."""
     master = tables.master_table(spark, data_dir)
-    aligned = model_scores(spark, data_dir)
-    combined = ensemble.ensemble_scores(aligned).join(master.select(*KEY, "accuracy"), KEY)
     signature = store.input_signature(master, params="models")
-    combined = store.materialize(spark, work_dir(spark, "model_ensemble", signature), lambda: combined)
-    calibrated = ensemble.calibrated_alerts(combined)
-    report = alerting.alert_report_frame(calibrated, combined, master)
-    found = episodes.alert_episodes(alerting.test_alerts(calibrated))
-    alerting.export_once(spark, report, "model_alert_report", signature)
+
+    def combined() -> DataFrame:
+        # Every master row takes part in the ranks, with 0 for a missing score.
+        scores = master.select(*KEY, "accuracy").join(model_scores(spark, data_dir), KEY, "left")
+        return ensemble.ensemble_scores(scores)
+
+    scores = store.materialize(spark, work_dir(spark, "model_ensemble", signature), combined)
+    report = alerting.alert_report_frame(ensemble.calibrated_alerts(scores), scores, master)
+    stored = store.materialize(spark, work_dir(spark, "model_alert_report", signature), lambda: report)
+    ordered = stored.orderBy(F.asc("ts"), F.desc("score_ensemble"), F.asc("sensor_id"))
+    alerting.export_once(spark, ordered, "model_alert_report", signature)
+    return ordered
+
+
+def detect_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores the master with the three models and returns the gated alert report.
+
+    The report and the episodes of the test period are also written as CSV.
+    """
+    report = model_alert_report(spark, data_dir)
+    found = episodes.alert_episodes(report.where(~features.is_train(F.col("ts"))))
+    signature = store.input_signature(tables.master_table(spark, data_dir), params="models")
     alerting.export_once(spark, found.orderBy("sensor_id", "start_ts"), "model_alert_episodes", signature)
     return report

@@ -10,6 +10,9 @@ task.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +42,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def union_exports(exports: Iterable[DataFrame]) -> DataFrame:
+    """Stacks exports whose columns differ, matched by name; a column that one lacks is NULL in its rows.
+
+    All rows and columns stay. Columns come in the order of their names, so
+    the order of the exports doesn't matter.
+    """
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), exports)
+    return stacked.select(*(f"`{name}`" for name in sorted(stacked.columns)))
+
+
 def latest_versions(raw: DataFrame, key: list[str], version: str = "loaded_at") -> DataFrame:
     """Keeps, for each key, the row with the greatest ``version``.
 

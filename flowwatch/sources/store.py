@@ -83,14 +83,16 @@ def _code_digest() -> str:
 def input_signature(*frames: DataFrame, params: str = "") -> str:
     """A short digest of the files behind some scans and of this library's code.
 
-    Stored tables are keyed by it, so new input files or a new version of
-    the code never reuse an old build.
+    Stored tables are keyed by it, so new files, files written over in
+    place, or a new version of the code never reuse an old build. Path, size
+    and time of each file are summed up by Spark; no column is read.
     """
     digest = hashlib.sha1(_code_digest().encode())
     digest.update(params.encode())
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
     for df in frames:
-        for name in sorted(df.inputFiles()):
-            digest.update(name.encode())
+        state = df.select(file.alias("file")).agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first()
+        digest.update(repr(tuple(state)).encode())
     return digest.hexdigest()[:16]
 
 

@@ -3,9 +3,11 @@
 import datetime as dt
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from flowwatch.operators import forecast, iforest, stl
+from flowwatch.plans import models
 
 H = dt.timedelta(hours=1)
 T0 = dt.datetime(2024, 1, 1)
@@ -49,6 +51,39 @@ def test_isolation_forest_ranks_planted_outlier_first(spark):
     assert scored.sensor_id == 17
 
 
+@pytest.mark.parametrize("n_trees,max_samples", [(3, 16), (40, 256)])  # few and many places for 600 rows
+def test_seed_and_rows_alone_fix_the_forest(spark, n_trees, max_samples):
+    values = np.random.default_rng(3).normal(size=(600, 2))
+    df = spark.createDataFrame([(i, T0 + i * H, *map(float, v)) for i, v in enumerate(values)],
+                               "sensor_id long, ts timestamp_ntz, a double, b double")
+    one, other = (iforest.fit(df.repartition(n), features=["a", "b"], n_trees=n_trees, max_samples=max_samples, seed=1)
+                  for n in (4, 7))
+    assert len(one.trees) == n_trees
+    assert (one.anomaly_score(values) == other.anomaly_score(values)).all()
+
+
+def test_model_scores_see_an_injected_spike(spark):
+    rng = np.random.default_rng(5)
+    rows = [(1, T0 + h * H, 100 + 50 * float(np.sin(2 * np.pi * h / 24)) + float(rng.normal()), 99.0) for h in range(24 * 28)]
+    master = spark.createDataFrame(rows, "sensor_id long, ts timestamp_ntz, flow double, accuracy double").withColumn(
+        "is_reliable", F.lit(True)).checkpoint()
+    at = T0 + 600 * H
+    spiked = master.withColumn("flow", F.when(F.col("ts") == at, 500.0).otherwise(F.col("flow")))
+    forest = master.select("sensor_id", "ts", F.lit(0.0).alias("score"))
+    predictions = master.select("sensor_id", "ts", F.col("flow").alias("prediction"))
+    clean, changed = (models.model_ensemble(m, forest, predictions).where(F.col("ts") == at).first() for m in (master, spiked))
+    assert changed.score_b1 > 3.5 > clean.score_b1
+    assert changed.score_b3 > clean.score_b3 == 0
+    assert changed.score_ensemble == 1
+
+
+def test_forecasts_close_gaps_and_are_never_negative(spark):
+    rows = [(1, T0, 5.0, 9.0), (1, T0 + H, None, 9.0), (1, T0 + 2 * H, None, -3.0), (1, T0 + 3 * H, None, None)]
+    df = spark.createDataFrame(rows, "sensor_id long, ts timestamp_ntz, flow double, prediction double")
+    got = models.filled_counts(df.drop("prediction"), df.drop("flow")).orderBy("ts").collect()
+    assert [(r.flow_filled, r.is_forecast) for r in got] == [(5.0, False), (9.0, True), (0.0, True), (None, False)]
+
+
 def test_boosted_trees_beat_the_mean_on_held_out_hours(spark):
     rng = np.random.default_rng(4)
     rows = []
