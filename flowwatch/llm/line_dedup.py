@@ -12,8 +12,10 @@ Only stretches of at least 20 words go, so short set phrases stay. A document
 that consists almost wholly of repeated passages is a copy; it stays whole
 for the search for near-duplicates to judge.
 
-Null texts stay null, empty texts empty. Rows equal in id and text are one
-occurrence. Of equal chunks, the one with the smallest document id is first.
+Null texts stay null, empty texts empty. Of equal chunks, the one with the
+smallest document id is first, and within a document the one that starts
+first. Rows that share an id don't count as later copies of each other; a
+null id comes last.
 """
 
 from __future__ import annotations
@@ -44,58 +46,68 @@ _BREAK = re.compile(r"(?<=[.!?])\s+|\s*\n\s*")
 CHUNKS = "id long, text_key long, chunk long, start int, end int"
 
 
-def chunks(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, start, end) of the chunks of a text, in characters."""
-    starts, ends, hashes, at = [], [], [], 0
-    for stop, after in [*(m.span() for m in _BREAK.finditer(text)), (len(text), len(text))]:
-        if stop > at:
-            starts.append(at)
-            ends.append(stop)
-            hashes.append(xxhash.xxh3_64_intdigest(text[at:stop]))
-        at = after
+def chunks(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text number, hash, start, end) of the chunks of some texts, in characters of each text."""
+    lines_of, starts, ends, hashes = [], [], [], []
+    for text in texts:
+        at, before = 0, len(starts)
+        for stop, after in [*(m.span() for m in _BREAK.finditer(text)), (len(text), len(text))]:
+            if stop > at:
+                starts.append(at)
+                ends.append(stop)
+                hashes.append(xxhash.xxh3_64_intdigest(text[at:stop]))
+            at = after
+        lines_of.append(len(starts) - before)
+    of = np.repeat(np.arange(len(texts)), lines_of)
     lines, starts, ends = np.array(hashes, np.uint64), np.array(starts, np.int32), np.array(ends, np.int32)
-    found: list[list[np.ndarray]] = [[], [], []]
-    if len(lines):
-        before = np.concatenate([lines[:1] * np.uint64(0), lines[:-1]])
-        for cutter in range(CUTTERS):
-            rolling = mixed(mixed(before + np.uint64(cutter)) + lines)
-            last = np.flatnonzero((rolling % np.uint64(LINES) == 0) | (np.arange(len(lines)) == len(lines) - 1))
-            first = np.concatenate([[0], last[:-1] + 1])
-            place = np.arange(len(lines)) - np.repeat(first, last - first + 1)
-            whole = np.add.reduceat(mixed(lines + place.astype(np.uint64)), first)
-            # A word and its space take at least two characters.
-            kept = (last > first) | (ends[last] - starts[first] >= 2 * LEAST_WORDS)
-            for part, values in zip(found, (whole, starts[first], ends[last]), strict=True):
-                part.append(values[kept])
-    joined = [np.concatenate(part) if part else np.zeros(0, np.uint64) for part in found]
+    if not len(lines):
+        return of, lines, starts, ends
+    opens = np.concatenate([[True], of[1:] != of[:-1]])
+    closes = np.concatenate([opens[1:], [True]])
+    before = np.where(opens, np.uint64(0), np.concatenate([lines[:1], lines[:-1]]))
+    found: list[list[np.ndarray]] = [[], [], [], []]
+    for cutter in range(CUTTERS):
+        rolling = mixed(mixed(before + np.uint64(cutter)) + lines)
+        last = np.flatnonzero((rolling % np.uint64(LINES) == 0) | closes)
+        first = np.concatenate([[0], last[:-1] + 1])
+        place = np.arange(len(lines)) - np.repeat(first, last - first + 1)
+        whole = np.add.reduceat(mixed(lines + place.astype(np.uint64)), first)
+        # A word and its space take at least two characters.
+        kept = (last > first) | (ends[last] - starts[first] >= 2 * LEAST_WORDS)
+        for part, values in zip(found, (of[first], whole, starts[first], ends[last]), strict=True):
+            part.append(values[kept])
+    of, whole, start, end = map(np.concatenate, found)
     # The same stretch may come from several hash functions.
-    _, once = np.unique(joined[0], return_index=True) if len(joined[0]) else (None, np.zeros(0, int))
-    again = np.setdiff1d(np.arange(len(joined[0])), once)
-    spans = joined[1].astype(np.int64) << 32 | joined[2].astype(np.int64)
-    keep = np.concatenate([once, again[~np.isin(spans[again], spans[once])]]).astype(int)
-    return joined[0][keep], joined[1][keep], joined[2][keep]
+    order = np.lexsort((end, start, of))
+    new = np.ones(len(order), bool)
+    new[1:] = np.logical_or.reduce([np.diff(part[order]) != 0 for part in (of, start, end)])
+    once = order[new]
+    return of[once], whole[once], start[once], end[once]
 
 
 def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [chunks(text.as_py() or "") for text in batch.column("text")]
-        of = pa.array(np.repeat(np.arange(len(found)), [len(h) for h, _, _ in found]))
-        hashes, starts, ends = (np.concatenate(part) for part in zip(*found, strict=True))
+        of, hashes, starts, ends = chunks([text or "" for text in batch.column("text").to_pylist()])
+        of = pa.array(of, pa.int64())
         yield pa.RecordBatch.from_arrays(
             [batch.column("id").take(of), batch.column("text_key").take(of), pa.array(hashes.view(np.int64)),
-             pa.array(starts.astype(np.int32)), pa.array(ends.astype(np.int32))],
-            ["id", "text_key", "chunk", "start", "end"])
+             pa.array(starts), pa.array(ends)], ["id", "text_key", "chunk", "start", "end"])
 
 
 PIECES = "id long, text_key long, chunk long, start int, end int, first boolean, piece string"
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts of the spans of each document."""
+    """The texts of the spans of each document; in the document that has a chunk first, its first span is the one to keep."""
     for batch in batches:
-        rows = [(doc, key, span["chunk"], span["start"], span["end"], span["first"], text[span["start"] : span["end"]])
-                for doc, key, text, spans in zip(*(batch.column(c).to_pylist() for c in ("id", "text_key", "text", "spans")),
-                                                 strict=True) for span in spans]
+        rows = []
+        for doc, key, text, spans in zip(*(batch.column(c).to_pylist() for c in ("id", "text_key", "text", "spans")), strict=True):
+            kept: dict[int, int] = {}
+            for span in spans:
+                if span["first"]:
+                    kept[span["chunk"]] = min(span["start"], kept.get(span["chunk"], span["start"]))
+            rows += [(doc, key, span["chunk"], span["start"], span["end"], kept.get(span["chunk"]) == span["start"],
+                      text[span["start"] : span["end"]]) for span in spans]
         names = ("id", "text_key", "chunk", "start", "end", "first", "piece")
         kinds = (pa.int64(),) * 3 + (pa.int32(),) * 2 + (pa.bool_(), pa.string())
         columns = zip(*rows, strict=True) if rows else ([],) * 7
@@ -137,12 +149,12 @@ def deduplicated(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"),
                        F.xxhash64("text").alias("text_key"), "text")
     found = stored(rows.select("id", "text_key", "text").mapInArrow(_chunk_rows, CHUNKS), "line-chunks")
-    place = F.struct("id", "text_key", "start")
-    groups = found.groupBy("chunk").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    # Plain numbers, so that equal chunks are combined in hash tables before the shuffle.
+    groups = found.groupBy("chunk").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
     spans = (
-        found.join(groups.select("chunk", "first"), "chunk")
+        found.join(groups.select("chunk", "first_id"), "chunk")
         .groupBy("id", "text_key")
-        .agg(F.collect_list(F.struct("chunk", "start", "end", (place == F.col("first")).alias("first"))).alias("spans"))
+        .agg(F.collect_list(F.struct("chunk", "start", "end", F.expr("id <=> first_id").alias("first"))).alias("spans"))
     )
 
     def same(other: DataFrame):
