@@ -1,18 +1,19 @@
-"""Removing passages that come back across documents, found as chunks of lines.
+"""Removing passages that come back across documents, found by their lines.
 
-A text is cut into lines, and long lines at the ends of sentences. A rolling
-hash over the hashes of two neighbouring lines decides where a chunk ends, so
-the same passage is cut alike whatever stands before it. This is done with a
-few different hash functions, because one may cut a short passage in its
-middle only. Chunks of two or more lines, or of one long line, that occur
-more than once are compared byte by byte with their first occurrence, and
-all but the first are removed.
+A text is cut into lines, and lines at the ends of sentences. At every line
+starts the shortest window of whole lines with at least 20 words, and at
+every line one ends. The windows depend on nothing around them, and those
+inside a repeated passage cover all of its lines. So every run of whole lines
+with 20 words or more that an earlier document has is found, and removed.
+Shorter set phrases stay.
 
-Only stretches of at least 20 words go, so short set phrases stay. A document
-that consists almost wholly of repeated passages is a copy; it stays whole
-for the search for near-duplicates to judge.
+Windows are equal if their 128-bit hashes are; among 10**11 windows, two
+different ones share a hash with a probability below 1e-16.
 
-Null texts stay null, empty texts empty. Of equal chunks, the one with the
+A document that consists almost wholly of repeated passages is a copy; it
+stays whole for the search for near-duplicates to judge.
+
+Null texts stay null, empty texts empty. Of equal windows, the one with the
 smallest document id is first, and within a document the one that starts
 first. Rows that share an id don't count as later copies of each other; a
 null id comes last.
@@ -26,96 +27,76 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwatch.llm.shared import read_table, stored
-from flowwatch.llm.word_hashes import mixed
 
-#: Hash functions that cut the chunks, each on its own.
-CUTTERS = 4
-#: One line in so many ends a chunk.
-LINES = 2
-#: Words from which a stretch is removed, and a single line is a chunk.
+#: Words from which a passage is removed.
 LEAST_WORDS = 20
 #: Share of a text from which repeated passages make it a copy.
 COPY = 0.8
 
-_BREAK = re.compile(r"(?<=[.!?])\s+|\s*\n\s*")
-
-CHUNKS = "id long, text_key long, chunk long, start int, end int"
-
-
-def chunks(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text number, hash, start, end) of the chunks of some texts, in characters of each text."""
-    lines_of, starts, ends, hashes = [], [], [], []
-    for text in texts:
-        at, before = 0, len(starts)
-        for stop, after in [*(m.span() for m in _BREAK.finditer(text)), (len(text), len(text))]:
-            if stop > at:
-                starts.append(at)
-                ends.append(stop)
-                hashes.append(xxhash.xxh3_64_intdigest(text[at:stop]))
-            at = after
-        lines_of.append(len(starts) - before)
-    of = np.repeat(np.arange(len(texts)), lines_of)
-    lines, starts, ends = np.array(hashes, np.uint64), np.array(starts, np.int32), np.array(ends, np.int32)
-    if not len(lines):
-        return of, lines, starts, ends
-    opens = np.concatenate([[True], of[1:] != of[:-1]])
-    closes = np.concatenate([opens[1:], [True]])
-    before = np.where(opens, np.uint64(0), np.concatenate([lines[:1], lines[:-1]]))
-    found: list[list[np.ndarray]] = [[], [], [], []]
-    for cutter in range(CUTTERS):
-        rolling = mixed(mixed(before + np.uint64(cutter)) + lines)
-        last = np.flatnonzero((rolling % np.uint64(LINES) == 0) | closes)
-        first = np.concatenate([[0], last[:-1] + 1])
-        place = np.arange(len(lines)) - np.repeat(first, last - first + 1)
-        whole = np.add.reduceat(mixed(lines + place.astype(np.uint64)), first)
-        # A word and its space take at least two characters.
-        kept = (last > first) | (ends[last] - starts[first] >= 2 * LEAST_WORDS)
-        for part, values in zip(found, (of[first], whole, starts[first], ends[last]), strict=True):
-            part.append(values[kept])
-    of, whole, start, end = map(np.concatenate, found)
-    # The same stretch may come from several hash functions.
-    order = np.lexsort((end, start, of))
-    new = np.ones(len(order), bool)
-    new[1:] = np.logical_or.reduce([np.diff(part[order]) != 0 for part in (of, start, end)])
-    once = order[new]
-    return of[once], whole[once], start[once], end[once]
-
-
-def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+#: Ends of sentences and lines, with the white space that follows.
+_BREAK = re.compile(r"[.!?\n]\s+|\n")
+
+WINDOWS = "id long, text_key long, high long, low long, start int, end int, again boolean"
+
+
+def lines(text: str) -> tuple[list[int], list[int], list[int]]:
+    """(start, end, words) of the lines of a text."""
+    starts, ends, words, at = [], [], [], 0
+    for after in [*(m.end() for m in _BREAK.finditer(text)), len(text)]:
+        line = text[at:after]
+        if n := len(line.split()):
+            starts.append(after - len(line.lstrip()))
+            ends.append(at + len(line.rstrip()))
+            words.append(n)
+        at = after
+    return starts, ends, words
+
+
+def windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text number, two halves of the hash, start, end, again) of the windows of some texts.
+
+    Again: the same text has an equal window that ends before this one starts.
+    """
+    parts = [lines(text) for text in texts]
+    sizes = [len(part[0]) for part in parts]
+    of = np.repeat(np.arange(len(texts)), sizes)
+    start, end, words = (np.array([x for part in parts for x in part[i]], np.int64) for i in range(3))
+    total, row = np.concatenate([[0], np.cumsum(words)]), np.arange(len(of))
+    stop = np.cumsum(sizes, dtype=np.int64)[of]
+    last = np.searchsorted(total, total[:-1] + LEAST_WORDS) - 1
+    first = np.searchsorted(total, total[1:] - LEAST_WORDS, "right") - 1
+    ahead = last < stop
+    back = first >= stop - np.array(sizes, np.int64)[of]
+    back[back] = last[first[back]] != row[back]
+    a, b = np.concatenate([row[ahead], first[back]]), np.concatenate([last[ahead], row[back]])
+    order = np.lexsort((b, a))
+    of, start, end = of[a[order]], start[a[order]], end[b[order]]
+    hashes, again, now, seen = [], [], -1, {}
+    for number, left, right in zip(of.tolist(), start.tolist(), end.tolist(), strict=True):
+        if number != now:
+            now, text, seen = number, texts[number], {}
+        found = xxhash.xxh3_128_digest(text[left:right])
+        hashes.append(found)
+        again.append(seen.setdefault(found, right) <= left)
+    return of, np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2), start, end, np.array(again, bool)
+
+
+def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        of, hashes, starts, ends = chunks([text or "" for text in batch.column("text").to_pylist()])
+        of, hashes, starts, ends, again = windows([text or "" for text in batch.column("text").to_pylist()])
         of = pa.array(of, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id").take(of), batch.column("text_key").take(of), pa.array(hashes.view(np.int64)),
-             pa.array(starts), pa.array(ends)], ["id", "text_key", "chunk", "start", "end"])
-
-
-PIECES = "id long, text_key long, chunk long, start int, end int, first boolean, piece string"
-
-
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts of the spans of each document; in the document that has a chunk first, its first span is the one to keep."""
-    for batch in batches:
-        rows = []
-        for doc, key, text, spans in zip(*(batch.column(c).to_pylist() for c in ("id", "text_key", "text", "spans")), strict=True):
-            kept: dict[int, int] = {}
-            for span in spans:
-                if span["first"]:
-                    kept[span["chunk"]] = min(span["start"], kept.get(span["chunk"], span["start"]))
-            rows += [(doc, key, span["chunk"], span["start"], span["end"], kept.get(span["chunk"]) == span["start"],
-                      text[span["start"] : span["end"]]) for span in spans]
-        names = ("id", "text_key", "chunk", "start", "end", "first", "piece")
-        kinds = (pa.int64(),) * 3 + (pa.int32(),) * 2 + (pa.bool_(), pa.string())
-        columns = zip(*rows, strict=True) if rows else ([],) * 7
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+            [batch.column("id").take(of), batch.column("text_key").take(of), pa.array(hashes[:, 0]), pa.array(hashes[:, 1]),
+             pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(again)],
+            ["id", "text_key", "high", "low", "start", "end", "again"])
 
 
 def without(text: str, spans: list[tuple[int, int]]) -> tuple[str, int]:
-    """The text without the spans that are long enough; how many words went."""
+    """The text without the spans; how many words went."""
     merged: list[list[int]] = []
     for start, end in sorted(spans):
         # Only white space may stand between two spans that are one stretch.
@@ -123,53 +104,45 @@ def without(text: str, spans: list[tuple[int, int]]) -> tuple[str, int]:
             merged[-1][1] = max(merged[-1][1], end)
         else:
             merged.append([start, end])
-    words = [len(text[start:end].split()) for start, end in merged]
-    gone = [(span, n) for span, n in zip(merged, words, strict=True) if n >= LEAST_WORDS]
-    removed = sum(n for _, n in gone)
-    if not gone or removed >= COPY * len(text.split()):
+    removed = sum(len(text[start:end].split()) for start, end in merged)
+    if not merged or removed >= COPY * len(text.split()):
         return text, 0
     parts, at = [], 0
-    for (start, end), _ in gone:
+    for start, end in merged:
         parts.append(text[at:start])
         at = end
-    return "".join([*parts, text[at:].lstrip() if not text[:gone[0][0][0]].strip() else text[at:]]), removed
+    rest = text[at:] if text[: merged[0][0]].strip() else text[at:].lstrip()
+    return "".join([*parts, rest]), removed
 
 
 def _remover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        docs = batch.column("doc")
         done = [(text, 0) if not cuts else without(text, [(c["start"], c["end"]) for c in cuts])
-                for text, cuts in zip(batch.column("text").to_pylist(), batch.column("cuts").to_pylist(), strict=True)]
+                for text, cuts in zip(docs.field("text").to_pylist(), batch.column("cuts").to_pylist(), strict=True)]
         texts, removed = zip(*done, strict=True) if done else ((), ())
-        yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(texts, pa.string()), pa.array(removed, pa.int64())],
+        yield pa.RecordBatch.from_arrays([docs, pa.array(texts, pa.string()), pa.array(removed, pa.int64())],
                                          ["doc", "new_text", "words_removed"])
 
 
+def _same(one: DataFrame, other: DataFrame) -> Column:
+    return one["id"].eqNullSafe(other["id"]) & one["text_key"].eqNullSafe(other["text_key"])
+
+
 def deduplicated(docs: DataFrame) -> DataFrame:
     """``docs`` packed into ``doc``, with ``new_text`` and the number of ``words_removed``."""
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"),
-                       F.xxhash64("text").alias("text_key"), "text")
-    found = stored(rows.select("id", "text_key", "text").mapInArrow(_chunk_rows, CHUNKS), "line-chunks")
-    # Plain numbers, so that equal chunks are combined in hash tables before the shuffle.
-    groups = found.groupBy("chunk").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
-    spans = (
-        found.join(groups.select("chunk", "first_id"), "chunk")
-        .groupBy("id", "text_key")
-        .agg(F.collect_list(F.struct("chunk", "start", "end", F.expr("id <=> first_id").alias("first"))).alias("spans"))
-    )
-
-    def same(other: DataFrame):
-        return rows["id"].eqNullSafe(other["id"]) & (rows["text_key"] == other["text_key"])
-
-    pieces = stored(
-        rows.join(spans, same(spans)).select(rows["id"], rows["text_key"], "text", "spans").mapInArrow(_cut_out, PIECES),
-        "repeated-pieces")
-    firsts = pieces.where("first").groupBy("chunk").agg(F.min("piece").alias("first_piece"))
-    cuts = (
-        pieces.where("NOT first").join(firsts, "chunk").where(F.col("piece") == F.col("first_piece"))
-        .groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
-    )
+    keys = F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_key")
+    found = stored(docs.select(*keys, "text").mapInArrow(_window_rows, WINDOWS), "line-windows")
+    # Plain numbers, so that equal windows are combined in hash tables before the shuffle.
+    once = found.where("NOT again")
+    firsts = once.groupBy("high", "low").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = once.join(firsts, ["high", "low"]).where("NOT id <=> first_id").select("id", "text_key", "start", "end", "first_id")
+    within = found.where("again").select("id", "text_key", "start", "end", F.lit(None).cast("long").alias("first_id"))
+    repeats = later.union(within).groupBy("id", "text_key").agg(
+        F.collect_list(F.struct("start", "end", "first_id")).alias("cuts"))
+    rows = docs.select(F.struct("*").alias("doc"), *keys)
     schema = f"doc {rows.schema['doc'].dataType.simpleString()}, new_text string, words_removed long"
-    return rows.join(cuts, same(cuts), "left").select("doc", "text", "cuts").mapInArrow(_remover, schema)
+    return rows.join(repeats, _same(rows, repeats), "left").select("doc", "cuts").mapInArrow(_remover, schema)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

@@ -203,12 +203,26 @@ def test_repeated_passages_go_and_set_phrases_stay(spark, odd_docs, no_docs):
     assert done[0].text == docs[0][1] and all(row.cuts == "kept" for row in done.values())
     for i in range(1, 6):
         gone = len(docs[i][1].split()) - len(done[i].text.split())
-        assert 50 <= gone <= len(passage.split()) and done[i].text.startswith(phrase)
+        assert gone == len(passage.split()) and done[i].text.startswith(phrase)
     same = line_dedup.without_repeats(odd_docs)
     assert same.columns == odd_docs.columns and same.count() == odd_docs.count()
     assert line_dedup.without_repeats(no_docs).count() == 0
 
 
+def test_every_repeated_run_of_lines_goes(spark):
+    rng = random.Random(4)
+
+    def line(n):
+        return " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n)) + "."
+
+    # One long line, two sentences, and lines of mixed lengths that end in a short one.
+    for passage in (line(25), f"{line(30)} {line(30)}", "\n".join(map(line, (3, 18, 7, 12, 4)))):
+        docs = [(i, "\n".join([*(line(9) for _ in range(12)), passage, *(line(9) for _ in range(3))])) for i in range(20)]
+        done = line_dedup.without_repeats(spark.createDataFrame(docs, "doc_id int, text string")).collect()
+        assert [row.doc_id for row in done if passage in row.text] == [0]
+        assert {len(row.text.split()) for row in done if row.doc_id} == {15 * 9}
+
+
 @pytest.mark.parametrize("text", ["", "a", "a b c d", "a b c d e"])
 def test_short_texts_have_one_shingle(text):
     assert len(ngram_join.shingles(text)) == bool(text)
