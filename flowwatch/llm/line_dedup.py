@@ -10,8 +10,10 @@ Shorter set phrases stay.
 Windows are equal if their 128-bit hashes are; among 10**11 windows, two
 different ones share a hash with a probability below 1e-16.
 
-A document that consists almost wholly of repeated passages is a copy; it
-stays whole for the search for near-duplicates to judge.
+A near copy keeps the passages that it shares with the document it resembles,
+so that the search for near-duplicates finds the two and drops it as a whole.
+This holds only if both texts reach the similarity of that search, as they are
+and in what is left of them, and if the other isn't such a copy itself.
 
 Null texts stay null, empty texts empty. Of equal windows, the one with the
 smallest document id is first, and within a document the one that starts
@@ -30,12 +32,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowwatch.llm.ngram_join import LINK, shingles
 from flowwatch.llm.shared import read_table, stored
 
 #: Words from which a passage is removed.
 LEAST_WORDS = 20
-#: Share of a text from which repeated passages make it a copy.
-COPY = 0.8
 
 #: Ends of sentences and lines, with the white space that follows.
 _BREAK = re.compile(r"[.!?\n]\s+|\n")
@@ -45,11 +46,11 @@ WINDOWS = "id long, text_key long, high long, low long, start int, end int, agai
 
 def lines(text: str) -> tuple[list[int], list[int], list[int]]:
     """(start, end, words) of the lines of a text."""
-    starts, ends, words, at = [], [], [], 0
-    for after in [*(m.end() for m in _BREAK.finditer(text)), len(text)]:
+    starts, ends, words, at = [], [], [], len(text) - len(text.lstrip())
+    for after in [*(m.end() for m in _BREAK.finditer(text, at)), len(text)]:
         line = text[at:after]
         if n := len(line.split()):
-            starts.append(after - len(line.lstrip()))
+            starts.append(at)
             ends.append(at + len(line.rstrip()))
             words.append(n)
         at = after
@@ -104,15 +105,14 @@ def without(text: str, spans: list[tuple[int, int]]) -> tuple[str, int]:
             merged[-1][1] = max(merged[-1][1], end)
         else:
             merged.append([start, end])
-    removed = sum(len(text[start:end].split()) for start, end in merged)
-    if not merged or removed >= COPY * len(text.split()):
+    if not merged:
         return text, 0
     parts, at = [], 0
     for start, end in merged:
         parts.append(text[at:start])
         at = end
     rest = text[at:] if text[: merged[0][0]].strip() else text[at:].lstrip()
-    return "".join([*parts, rest]), removed
+    return "".join([*parts, rest]), sum(len(text[start:end].split()) for start, end in merged)
 
 
 def _remover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,6 +125,44 @@ def _remover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc", "new_text", "words_removed"])
 
 
+def _alike(one: np.ndarray, other: np.ndarray) -> bool:
+    shared = len(np.intersect1d(one, other, assume_unique=True))
+    return shared > 0 and 100 * shared >= LINK * (len(one) + len(other) - shared)
+
+
+def _copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that are near copies of their mate, both as they are and without what either shares with others."""
+    last, other = None, np.zeros(0, np.uint64)
+    for batch in batches:
+        near = []
+        columns = (batch.column(c).to_pylist() for c in ("mate", "text", "cuts", "mate_text", "mate_cuts"))
+        for mate, text, cuts, mate_text, mate_cuts in zip(*columns, strict=True):
+            if last != mate_text:
+                last, other = mate_text, shingles(mate_text)
+            own = shingles(text)
+            alike = _alike(own, other)
+            foreign = [(c["start"], c["end"]) for c in cuts if c["first_id"] != mate]
+            if alike and (foreign or mate_cuts):
+                left = without(mate_text, [(c["start"], c["end"]) for c in mate_cuts or ()])[0]
+                alike = _alike(shingles(without(text, foreign)[0]), shingles(left))
+            near.append(alike)
+        yield batch.select(["id", "text_key", "mate"]).filter(pa.array(near, pa.bool_()))
+
+
+def _near_copies(texts: DataFrame, repeats: DataFrame) -> DataFrame:
+    """(id, text_key, mate) of the near copies of their mate, the document that has most of their repeated windows first."""
+    paired = repeats.where("mate IS NOT NULL")
+    ids = stored(paired.select("id").union(paired.select("mate")).distinct().withColumnRenamed("id", "of"), "paired-ids")
+    some = stored(texts.join(ids, F.col("id").eqNullSafe(F.col("of")), "left_semi"), "paired-texts")
+    mates = some.join(paired.select(F.col("mate").alias("of")).distinct(), F.col("id") == F.col("of"), "left_semi")
+    mates = mates.join(repeats, _same(mates, repeats), "left").select(
+        mates["id"].alias("mate"), F.col("text").alias("mate_text"), F.col("cuts").alias("mate_cuts"))
+    own = some.join(paired, _same(some, paired)).select(some["id"], some["text_key"], "mate", "text", "cuts")
+    near = stored(own.join(mates, "mate").select("id", "text_key", "mate", "text", "cuts", "mate_text", "mate_cuts").mapInArrow(
+        _copies, "id long, text_key long, mate long"), "near-copies").distinct()
+    return near.join(near.select(F.col("id").alias("of")).distinct(), F.col("mate") == F.col("of"), "left_anti")
+
+
 def _same(one: DataFrame, other: DataFrame) -> Column:
     return one["id"].eqNullSafe(other["id"]) & one["text_key"].eqNullSafe(other["text_key"])
 
@@ -132,17 +170,22 @@ def _same(one: DataFrame, other: DataFrame) -> Column:
 def deduplicated(docs: DataFrame) -> DataFrame:
     """``docs`` packed into ``doc``, with ``new_text`` and the number of ``words_removed``."""
     keys = F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_key")
-    found = stored(docs.select(*keys, "text").mapInArrow(_window_rows, WINDOWS), "line-windows")
+    texts = docs.select(*keys, "text")
+    found = stored(texts.mapInArrow(_window_rows, WINDOWS), "line-windows")
     # Plain numbers, so that equal windows are combined in hash tables before the shuffle.
     once = found.where("NOT again")
     firsts = once.groupBy("high", "low").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = once.join(firsts, ["high", "low"]).where("NOT id <=> first_id").select("id", "text_key", "start", "end", "first_id")
     within = found.where("again").select("id", "text_key", "start", "end", F.lit(None).cast("long").alias("first_id"))
-    repeats = later.union(within).groupBy("id", "text_key").agg(
-        F.collect_list(F.struct("start", "end", "first_id")).alias("cuts"))
+    repeats = stored(later.union(within).groupBy("id", "text_key").agg(
+        F.collect_list(F.struct("start", "end", "first_id")).alias("cuts"), F.mode("first_id", True).alias("mate")), "repeats")
+    near = _near_copies(texts, repeats).withColumnRenamed("mate", "whole")
+    cuts = repeats.join(near, _same(repeats, near), "left").select(
+        repeats["id"], repeats["text_key"],
+        F.expr("CASE WHEN whole IS NULL THEN cuts ELSE filter(cuts, c -> NOT c.first_id <=> whole) END").alias("cuts"))
     rows = docs.select(F.struct("*").alias("doc"), *keys)
     schema = f"doc {rows.schema['doc'].dataType.simpleString()}, new_text string, words_removed long"
-    return rows.join(repeats, _same(rows, repeats), "left").select("doc", "cuts").mapInArrow(_remover, schema)
+    return rows.join(cuts, _same(rows, cuts), "left").select("doc", "cuts").mapInArrow(_remover, schema)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

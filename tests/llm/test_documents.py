@@ -223,6 +223,21 @@ def test_every_repeated_run_of_lines_goes(spark):
         assert {len(row.text.split()) for row in done if row.doc_id} == {15 * 9}
 
 
+def test_only_near_copies_of_one_document_keep_repeated_passages(spark):
+    rng = random.Random(5)
+
+    def line(n):
+        return " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n)) + "."
+
+    a, b, c = ("\n".join(line(10) for _ in range(10)) for _ in range(3))
+    own = line(25)
+    texts = [a, b, c, f"{a}\n{own}", f"{a}\n{b}\n{c}", f"{a}\n{line(5)}", a]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    done = {row.doc_id: row.text for row in line_dedup.without_repeats(df).collect()}
+    # A notice with own words and a text put together from others lose what is repeated; near copies wait for the join.
+    assert [done[i].strip() for i in range(7)] == [a, b, c, own, "", texts[5], a]
+
+
 @pytest.mark.parametrize("text", ["", "a", "a b c d", "a b c d e"])
 def test_short_texts_have_one_shingle(text):
     assert len(ngram_join.shingles(text)) == bool(text)
