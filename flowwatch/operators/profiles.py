@@ -73,20 +73,21 @@ def histogram(spark: SparkSession, df: DataFrame, column: str = "flow", bins: in
 
     Bin i covers [lo, hi) and the last bin also holds the maximum. With
     ``log`` the values are ln(1 + x) and values at or below -1 are dropped.
-    If every value is equal, bin 1 holds them all.
+    If every value is equal, the range reaches half a unit to either side.
     """
     values = df.where(F.col(column).isNotNull())
     if log:
         values = values.where(F.col(column) > -1).select(F.log1p(column).alias("_x"))
     else:
         values = values.select(F.col(column).cast("double").alias("_x"))
-    bounds = values.agg(F.min("_x").alias("_min"), F.max("_x").alias("_max"))
+    half = F.when(F.min("_x") == F.max("_x"), 0.5).otherwise(0.0)
+    bounds = values.agg((F.min("_x") - half).alias("_min"), (F.max("_x") + half).alias("_max"))
     width = (F.col("_max") - F.col("_min")) / F.lit(float(bins))
     guess = F.floor((F.col("_x") - F.col("_min")) / width).cast("int") + F.lit(1)
     # Rounding can put a value on an edge one bin off; the edges as returned decide.
     placed = (F.when(F.col("_x") >= F.col("_min") + guess * width, guess + 1)
               .when(F.col("_x") < F.col("_min") + (guess - 1) * width, guess - 1).otherwise(guess))
-    index = F.when(F.col("_max") == F.col("_min"), F.lit(1)).otherwise(F.least(placed, F.lit(bins)))
+    index = F.least(placed, F.lit(bins))
     counted = with_scalar(values, bounds).groupBy(index.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     # The bin numbers are a parameter, independent of the data size.
     grid = with_scalar(spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")), bounds)

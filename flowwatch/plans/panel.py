@@ -97,11 +97,10 @@ def flow_histogram(spark: SparkSession, data_dir: str, bins: int = 80, log: bool
 
 FLOW_HISTOGRAM_SQL = MASTER_WITH + """,
 vals AS (SELECT CAST(flow AS DOUBLE) AS x FROM master WHERE flow IS NOT NULL),
-b AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 80.0 AS w FROM vals),
+r AS (SELECT min(x) AS lo, max(x) AS hi, CASE WHEN min(x) = max(x) THEN 0.5 ELSE 0.0 END AS half FROM vals),
+b AS (SELECT lo - half AS lo, hi + half AS hi, (hi - lo + 2 * half) / 80.0 AS w FROM r),
 counted AS (
-    SELECT CASE WHEN b.hi = b.lo THEN 1
-                ELSE least(CAST(floor((x - b.lo) / b.w) AS INTEGER) + 1, 80) END AS bin,
-           count(*) AS n
+    SELECT least(CAST(floor((x - b.lo) / b.w) AS INTEGER) + 1, 80) AS bin, count(*) AS n
     FROM vals, b GROUP BY 1)
 SELECT CAST(g.bin AS INTEGER) AS bin, b.lo + (g.bin - 1) * b.w AS lo, b.lo + g.bin * b.w AS hi,
        CAST(coalesce(c.n, 0) AS BIGINT) AS count

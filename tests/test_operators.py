@@ -265,3 +265,11 @@ def test_histogram_bins_hold_what_their_edges_say(spark):
     for row in rows:
         inside = [x for x in values if row.lo <= x < row.hi or (row.bin == len(rows) and x == max(values))]
         assert row["count"] == len(inside), row
+
+
+def test_histogram_of_equal_values_widens_the_range(spark):
+    from flowwatch.operators.profiles import histogram
+
+    rows = histogram(spark, spark.createDataFrame([(5.0,), (5.0,), (None,)], "flow double")).collect()
+    assert (rows[0].lo, rows[-1].hi) == (4.5, 5.5)
+    assert [(row.bin, row["count"]) for row in rows if row["count"]] == [(41, 2)]
