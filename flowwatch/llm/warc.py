@@ -7,7 +7,8 @@ total length and decodes the framing. Pages with equal payloads are stored
 once; the others are revisit records that refer to it.
 
 Reading splits files at the version line, which begins every record. The
-writer never leaves that line whole inside a record: a chunk ends within it.
+writer never leaves that line whole inside a record: a chunk ends within the
+version, and a header value that ends in it has its last character encoded.
 
 A null html is an empty payload. Repeated rows each get a record of their
 own; rows that share the largest page id of a payload are all responses. A
@@ -43,9 +44,9 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def chunked(payload: bytes) -> bytes:
-    """A payload in chunked transfer framing, with no version line left whole."""
+    """A payload in chunked transfer framing, with no version left whole."""
     cuts = {*range(0, len(payload), CHUNK), len(payload)}
-    cuts |= {m.start() + 4 for m in re.finditer(re.escape(VERSION.encode()), payload)}
+    cuts |= {m.start() + 4 for m in re.finditer(re.escape(VERSION.strip().encode()), payload)}
     ends = sorted(cuts)
     parts = [b"%x\r\n%b\r\n" % (end - start, payload[start:end]) for start, end in zip(ends, ends[1:], strict=False)]
     return b"".join([*parts, b"0\r\n\r\n"])
@@ -65,9 +66,15 @@ def unchunked(body: bytes) -> bytes:
         at = line + 4 + size
 
 
+def _header_value(value: str) -> str:
+    value = re.sub(r"[\r\n]+", " ", value)
+    version = VERSION.strip()
+    return f"{value[:-1]}%{ord(version[-1]):02X}" if value.endswith(version) else value
+
+
 def _record(kind: str, headers: dict, block: bytes) -> bytes:
     lines = {"WARC-Type": kind, **{k: v for k, v in headers.items() if v is not None}, "Content-Length": len(block)}
-    head = "".join(f"{name}: {re.sub(r'[\r\n]+', ' ', str(value))}\r\n" for name, value in lines.items())
+    head = "".join(f"{name}: {_header_value(str(value))}\r\n" for name, value in lines.items())
     return VERSION.encode() + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 

@@ -30,6 +30,25 @@ def test_archives_give_back_every_page(spark, odd_pages, tmp_path):
     assert (found[1].type, found[1].refers_to, found[3].refers_to) == ("revisit", 2, 4)
 
 
+def test_version_at_the_end_of_any_part(spark, tmp_path):
+    """A payload, an address, a chunk and a segment that end in the version of the format; made up."""
+    end = "WARC/1.1"
+    fill = warc.CHUNK - len(end)
+    rows = [(1, "u", f"x{end}"), (2, f"http://h/{end}", "y"), (3, "u", "z" * fill + end + "more"), (4, "u", end)]
+    rows += [(10 + i, "u", "s" * (warc.SEGMENT - 200 + 8 * i) + end * 40) for i in range(20)]
+    folder = str(tmp_path / "archives")
+    warc.write_archives(spark.createDataFrame(rows, "page_id int, url string, html string"), folder)
+    found = {row.page_id: row for row in warc.read_archives(spark, folder).collect()}
+    assert {page: row.payload.decode() for page, row in found.items()} == {page: html for page, _, html in rows}
+    assert all(row.whole for row in found.values())
+
+
+def test_no_pages_give_no_rows(spark, odd_pages, tmp_path):
+    folder = str(tmp_path / "archives")
+    warc.write_archives(odd_pages.where("false"), folder)
+    assert warc.read_archives(spark, folder).count() == 0
+
+
 def test_missing_segment_is_noticed(spark, odd_pages, tmp_path):
     folder = str(tmp_path / "archives")
     warc.write_archives(odd_pages, folder)
