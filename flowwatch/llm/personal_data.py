@@ -176,5 +176,5 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def joined(column: str):
         return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("plain", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    counts = [F.expr(f"CAST(size(filter(plain, s -> s.kind = '{kind}')) AS LONG)").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(joined("plain").cast("binary"), 256).alias("base_sha256"), joined("spans").alias("spans"))
