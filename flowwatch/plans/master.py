@@ -37,15 +37,9 @@ MASTER_COLUMNS = (
 )
 
 
-def top_sensors_by_quality(raw_counts: DataFrame, raw_accuracy: DataFrame,
-                           n: int = settings.N_SENSORS,
-                           reliable_at: float = settings.RELIABLE_ACCURACY) -> DataFrame:
-    """The ``n`` sensors with the most reliable accuracy hours among those with counts.
-
-    Candidates are the sensors of the count export; a candidate with no
-    reliable hour has 0 and stays eligible. Ties go to the lower sensor id.
-    Columns: rank, sensor_id, n_reliable.
-    """
+def reliable_hours(raw_counts: DataFrame, raw_accuracy: DataFrame,
+                   reliable_at: float = settings.RELIABLE_ACCURACY) -> DataFrame:
+    """Number of reliable accuracy hours (``n_reliable``) of every sensor of the count export, 0 if it has none."""
     candidates = raw_counts.select(F.col("chiave").alias("sensor_id")).distinct()
     # Reliable hours are counted per row version before the latest version is
     # chosen, so that choice shuffles a key, a version and one number instead
@@ -63,17 +57,26 @@ def top_sensors_by_quality(raw_counts: DataFrame, raw_accuracy: DataFrame,
         .select("data_2", "chiave", "loaded_at",
                 F.expr(f"_reliable * {len(pairs)} div _cells").alias("_n"))
     )
-    reliable_hours = (
+    per_sensor = (
         per_version.groupBy("data_2", "chiave")
         .agg(F.max(F.struct("loaded_at", "_n")).alias("_v"))
         .groupBy(F.col("chiave").alias("sensor_id")).agg(F.sum("_v._n").alias("n_reliable"))
     )
-    ranked = (
-        candidates.join(reliable_hours, "sensor_id", "left")
-        .select("sensor_id", F.coalesce("n_reliable", F.lit(0)).cast("bigint").alias("n_reliable"))
-        .orderBy(F.desc("n_reliable"), F.asc("sensor_id"))
-        .limit(n)
-    )
+    return candidates.join(per_sensor, "sensor_id", "left").select(
+        "sensor_id", F.coalesce("n_reliable", F.lit(0)).cast("bigint").alias("n_reliable"))
+
+
+def top_sensors_by_quality(raw_counts: DataFrame, raw_accuracy: DataFrame,
+                           n: int = settings.N_SENSORS,
+                           reliable_at: float = settings.RELIABLE_ACCURACY) -> DataFrame:
+    """The ``n`` sensors with the most reliable accuracy hours among those with counts.
+
+    Candidates are the sensors of the count export; a candidate with no
+    reliable hour has 0 and stays eligible. Ties go to the lower sensor id.
+    Columns: rank, sensor_id, n_reliable.
+    """
+    ranked = reliable_hours(raw_counts, raw_accuracy, reliable_at).orderBy(
+        F.desc("n_reliable"), F.asc("sensor_id")).limit(n)
     # At most n rows remain, so a window without partitions is cheap here.
     order = Window.orderBy(F.desc("n_reliable"), F.asc("sensor_id"))
     return ranked.select(F.row_number().over(order).cast("int").alias("rank"),
