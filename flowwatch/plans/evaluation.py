@@ -9,7 +9,8 @@ sensor-hour. Known events and the threshold stability use the clean scores.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,6 +144,93 @@ def model_ablation(spark: SparkSession, data_dir: str, n: int = 100, seed: int =
     return stored
 
 
+def weight_choices(steps: int, near: tuple[float, ...] | None = None, reach: float = 1.0) -> list[tuple[float, float, float]]:
+    """Weights of three scores that add up to 1, in steps of 1 / ``steps``; with ``near`` only those within ``reach``."""
+    grid = [(i / steps, j / steps, (steps - i - j) / steps) for i in range(steps + 1) for j in range(steps + 1 - i)]
+    return [w for w in grid if near is None or all(abs(a - b) <= reach + 1e-9 for a, b in zip(w, near, strict=True))]
+
+
+def best_weights(labelled: DataFrame) -> tuple[float, float, float]:
+    """The weights whose weighted score has the highest average precision, the first in order on a tie.
+
+    labelled: ``score_b1_norm`` to ``score_b3_norm`` and ``label``. A coarse
+    grid that holds each single score is refined once around its best point.
+    All choices of a grid are measured in one pass; only their measures, one
+    row each, come back.
+    """
+    choice: tuple[float, ...] | None = None
+    for steps, reach in ((10, 1.0), (50, 0.1)):
+        choices = weight_choices(steps, choice, reach)
+        options = F.array(*[F.struct(F.lit(i).alias("choice"), *[F.lit(w).alias(f"w{k}") for k, w in enumerate(ws, 1)])
+                            for i, ws in enumerate(choices)])
+        tried = labelled.select("label", *[f"score_b{k}_norm" for k in (1, 2, 3)], F.inline(options))
+        scored = tried.select("choice", "label", sum(F.col(f"w{k}") * F.col(f"score_b{k}_norm") for k in (1, 2, 3)).alias("score"))
+        found = metrics.average_precisions(scored, ["choice"]).orderBy(F.desc_nulls_last("average_precision"), "choice").first()
+        choice = choices[found["choice"] if found else 0]
+    return choice
+
+
+def compared_ensembles(labelled: DataFrame, fit_end: _dt.datetime) -> DataFrame:
+    """Single scores, their largest and their weighted sum, on the hours they were fitted on and on later ones.
+
+    labelled: test rows with ``score_ensemble``, the three normalised scores
+    and ``label``. The weights are learned before ``fit_end`` only.
+    """
+    rows = labelled.withColumn("period", F.when(F.col("ts") < wall_clock(fit_end), "fit").otherwise("judge")).select(
+        "period", "label", "score_ensemble", *[f"score_b{k}_norm" for k in (1, 2, 3)]).checkpoint()
+    learned = best_weights(rows.where("period = 'fit'"))
+    kinds = {"b1": (1.0, 0.0, 0.0), "b2": (0.0, 1.0, 0.0), "b3": (0.0, 0.0, 1.0), "max": None, "weighted": learned}
+
+    def entry(name: str, weights: tuple | None):
+        value = F.col("score_ensemble") if weights is None else sum(
+            F.lit(w) * F.col(f"score_b{k}_norm") for k, w in enumerate(weights, 1))
+        return F.struct(F.lit(name).alias("name"), value.alias("score"))
+
+    scored = rows.select("period", "label", F.inline(F.array(*[entry(*kind) for kind in kinds.items()])))
+    measured = scored.groupBy("name", "period").agg(F.count("*").alias("rows"), F.sum("label").alias("labels")).join(
+        metrics.average_precisions(scored, ["name", "period"]), ["name", "period"])
+    # Ten rows in any case, also where a period has no hours.
+    frame = labelled.sparkSession.createDataFrame(
+        [(name, period, *(weights or (None,) * 3)) for name, weights in kinds.items() for period in ("fit", "judge")],
+        "score string, period string, weight_b1 double, weight_b2 double, weight_b3 double")
+    return frame.join(measured.withColumnRenamed("period", "of"), (F.col("score") == F.col("name")) & (F.col("period") == F.col("of")),
+                      "left").select(*frame.columns, F.coalesce("rows", F.lit(0)).alias("n_rows"),
+                                     F.coalesce("labels", F.lit(0)).alias("n_labels"), "average_precision")
+
+
+def learned_ensemble(spark: SparkSession, data_dir: str, n: int = 100, seed: int = settings.SEED,
+                     fit_end: _dt.datetime = settings.WEIGHTS_FIT_END) -> DataFrame:
+    """How much each model should count in the ensemble, tested against the present one on later hours."""
+    scores = model_rescored(spark, data_dir, n, seed)
+    truth = injected_truth(spark, data_dir, n, seed).select("sensor_id", "ts", F.lit(1).alias("label"))
+    labelled = scores.where(~is_train(F.col("ts"))).join(truth, ["sensor_id", "ts"], "left").withColumn(
+        "label", F.coalesce("label", F.lit(0)))
+    return compared_ensembles(labelled, fit_end)
+
+
+def delays(segments: DataFrame, scores: DataFrame) -> DataFrame:
+    """For each kind how many segments and hours raised an alert, and how long after the start the first one came."""
+    hours = segments.withColumn("delay", F.explode(F.sequence(F.lit(0), F.col("duration_hours") - 1))).select(
+        "kind", "sensor_id", "start_ts", "delay", (F.col("start_ts") + F.make_dt_interval(hours=F.col("delay"))).alias("ts"))
+    alerts = scores.where("alert").select("sensor_id", "ts", F.lit(True).alias("hit"))
+    found = hours.join(alerts, ["sensor_id", "ts"], "left").groupBy("kind", "sensor_id", "start_ts").agg(
+        F.count("*").alias("hours"), F.count("hit").alias("hits"), F.min(F.when(F.col("hit"), F.col("delay"))).alias("delay"))
+    kinds = segments.sparkSession.createDataFrame([(kind,) for kind in injection.KINDS], "kind string")
+    return kinds.join(found, "kind", "left").groupBy("kind").agg(
+        F.count("start_ts").alias("n_segments"), F.coalesce(F.sum("hours"), F.lit(0)).alias("n_hours"),
+        F.coalesce(F.sum("hits"), F.lit(0)).alias("n_hit"), F.count("delay").alias("n_found"),
+        F.avg("delay").alias("mean_delay")).withColumn(
+        "recall", F.coalesce(F.try_divide("n_hit", "n_hours"), F.lit(0.0)).cast("double"))
+
+
+def repeated_backtest(spark: SparkSession, data_dir: str, n: int = 100, seeds: Sequence[int] = settings.BACKTEST_SEEDS) -> DataFrame:
+    """The injection test once for each seed: how surely and how soon each kind of anomaly is found."""
+    master = tables.master_table(spark, data_dir)
+    runs = [delays(injection.sample_segments(master, n=n, seed=seed), model_rescored(spark, data_dir, n, seed)).select(
+        F.lit(seed).alias("seed"), "kind", "n_segments", "n_hours", "n_hit", "recall", "n_found", "mean_delay") for seed in seeds]
+    return reduce(DataFrame.unionByName, runs)
+
+
 def summary_record(spark: SparkSession, data_dir: str, n: int = 100, seed: int = settings.SEED) -> DataFrame:
     """The nested evaluation record; every part is a one-row DataFrame combined by broadcast."""
     master = tables.master_table(spark, data_dir)

@@ -11,12 +11,14 @@ statistical detectors.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowwatch import settings
-from flowwatch.operators import detectors, ensemble, episodes, features, forecast, iforest, stl
+from flowwatch.operators import density, detectors, ensemble, episodes, features, forecast, iforest, stl
 from flowwatch.operators.ranking import percentile_value, with_scalar
 from flowwatch.plans import alerting, tables
 from flowwatch.session import work_dir
@@ -67,15 +69,33 @@ def isolation_scores(master: DataFrame, contamination: float = settings.CONTAMIN
     return detectors.contamination_alerts(out, contamination)
 
 
-def forecasts(master: DataFrame, max_iter: int = settings.N_TREES, seed: int = settings.SEED,
-              test_start: _dt.datetime = settings.TEST_START) -> DataFrame:
-    """(sensor_id, ts, prediction) of the boosted trees fitted on training rows.
+def fitted_forecast(master: DataFrame, max_iter: int = settings.N_TREES, seed: int = settings.SEED,
+                    test_start: _dt.datetime = settings.TEST_START) -> PipelineModel:
+    """Boosted trees fitted on training rows."""
+    return forecast.fit(features.training_rows(master, test_start=test_start), max_iter=max_iter, seed=seed)
+
+
+def density_rows(master: DataFrame, k: int = 20, contamination: float = settings.CONTAMINATION,
+                 test_start: _dt.datetime = settings.TEST_START) -> DataFrame:
+    """Scores every hour by how isolated its flow and context lie among training hours; incomplete ones score 0."""
+    names = ["flow", *settings.MODEL_FEATURES]
+    train = features.training_rows(master, test_start=test_start)
+    points = density.standardized(master, train, names).withColumns({
+        "id": F.monotonically_increasing_id(), "is_training": features.is_train(F.col("ts"), test_start) & F.col("is_reliable")})
+    # The ids are fixed by storing them.
+    points = points.select("id", *KEY, "accuracy", "point", "is_training").checkpoint()
+    scores = density.density_scores(points.where("point IS NOT NULL"), k)
+    scored = points.join(scores, "id", "left").withColumns({
+        "is_scored": F.col("point").isNotNull(), "score": F.coalesce("score", F.lit(0.0))})
+    return detectors.contamination_alerts(scored, contamination).select(*KEY, "score", "is_scored", "threshold", "alert")
+
+
+def forecasts(master: DataFrame, model: PipelineModel | None = None) -> DataFrame:
+    """(sensor_id, ts, prediction) of the boosted trees, by default fitted anew.
 
     Every hour with all features has a forecast, whether it was counted or not.
     """
-    train = features.training_rows(master, test_start=test_start)
-    model = forecast.fit(train, max_iter=max_iter, seed=seed)
-    return forecast.predict(master, model).select(*KEY, "prediction")
+    return forecast.predict(master, fitted_forecast(master) if model is None else model).select(*KEY, "prediction")
 
 
 def forecast_scores(master: DataFrame, predictions: DataFrame,
@@ -126,9 +146,21 @@ def isolation_detector(spark: SparkSession, data_dir: str) -> DataFrame:
                    lambda m: isolation_scores(m).select(*KEY, "score", "is_scored", "threshold", "alert"))
 
 
+def density_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alternative to the isolation forest that also sees the flow."""
+    return _stored(spark, data_dir, "density_detector", density_rows)
+
+
+def forecast_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The boosted trees of the forecast detector, fitted once and stored."""
+    master = tables.master_table(spark, data_dir)
+    path = work_dir(spark, "forecast_model", store.input_signature(master))
+    return store.stored_model(spark, path, lambda: fitted_forecast(master))
+
+
 def forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored forecasts of every master row."""
-    return _stored(spark, data_dir, "forecasts", forecasts)
+    return _stored(spark, data_dir, "forecasts", lambda m: forecasts(m, forecast_model(spark, data_dir)))
 
 
 def forecast_detector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +183,40 @@ def fill_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled_counts(tables.master_table(spark, data_dir), forecast_table(spark, data_dir))
 
 
+def influences(alerts: DataFrame, master: DataFrame, train: DataFrame, model: PipelineModel,
+               names: Sequence[str] = settings.MODEL_FEATURES, top: int = 3) -> DataFrame:
+    """The ``top`` features that most shaped the expected flow of each alert.
+
+    Each feature in turn takes its median over the training rows while all
+    others stay; how much the forecast changes is its influence. All variants
+    of all alerts are forecast in one pass. Alerts with a missing feature have
+    no forecast and are left out. Columns: sensor_id, ts, rank, feature,
+    value, influence.
+    """
+    numbers = [F.col(name).cast("double").alias(name) for name in names]
+    # One row of medians; the master holds a bounded number of sensors.
+    typical = train.select(*numbers).agg(*[F.median(name).alias(f"typical_{name}") for name in names])
+    hours = master.join(alerts.select(*KEY), KEY, "left_semi").select(*KEY, *numbers)
+    expected = forecast.predict(hours, model, names, "expected").where(F.col("expected").isNotNull())
+    kept = F.struct(*names)
+    variants = with_scalar(expected, typical).withColumn("kept", kept).withColumn(
+        "feature", F.explode(F.array(*[F.lit(name) for name in names])))
+    values = F.create_map(*[part for name in names for part in (F.lit(name), F.col(f"kept.{name}"))])
+    changed = variants.withColumn("value", values[F.col("feature")]).withColumns(
+        {name: F.when(F.col("feature") == name, F.col(f"typical_{name}")).otherwise(F.col(name)) for name in names})
+    compared = forecast.predict(changed, model, names, "otherwise").withColumn(
+        "influence", F.abs(F.col("expected") - F.col("otherwise")))
+    order = Window.partitionBy(*KEY).orderBy(F.desc("influence"), "feature")
+    return compared.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
+        *KEY, "rank", "feature", "value", "influence")
+
+
+def explain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three features behind the expected flow of each delivered alert, so that an analyst can check it."""
+    master = tables.master_table(spark, data_dir)
+    return influences(model_alert_report(spark, data_dir), master, features.training_rows(master), forecast_model(spark, data_dir))
+
+
 def model_scorer(spark: SparkSession, data_dir: str):
     """Scores a panel whose flows differ from the stored master's in test hours only."""
     isolation, predictions = isolation_detector(spark, data_dir), forecast_table(spark, data_dir)

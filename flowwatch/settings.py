@@ -11,6 +11,12 @@ SEED = 42
 # Training ends where the test period starts; the test period has no upper bound.
 TEST_START = _dt.datetime(2025, 10, 1, 0, 0)
 
+# Ensemble weights are learned on test hours before this time and judged on later ones.
+WEIGHTS_FIT_END = _dt.datetime(2025, 12, 1, 0, 0)
+
+# Injection runs of the repeated backtest.
+BACKTEST_SEEDS = (42, 43, 44, 45, 46)
+
 # Number of sensors kept in the master panel.
 N_SENSORS = 18
 

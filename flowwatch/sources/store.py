@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,22 +38,35 @@ def latest_build(spark: SparkSession, path: str) -> str | None:
     return f"{path.rstrip('/')}/{rows[0]['m']['build']}"
 
 
+def _add_build(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Lets ``write`` fill a new folder under ``path`` and then names it in the manifest; returns the folder."""
+    created = _dt.datetime.now()
+    build = f"build-{created:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
+    target = f"{path.rstrip('/')}/{build}"
+    write(target)
+    record = spark.createDataFrame([(build, created)], "build string, created timestamp_ntz")
+    record.coalesce(1).write.mode("append").json(_manifest_path(path))
+    return target
+
+
+def stored_model(spark: SparkSession, path: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
+    """Loads the fitted model at ``path``, fitting and saving it first if needed."""
+    folder = latest_build(spark, path)
+    if folder is None:
+        folder = _add_build(spark, path, lambda target: fit().save(target))
+    return PipelineModel.load(folder)
+
+
 def write_build(spark: SparkSession, df: DataFrame, path: str,
                 partition_by: list[str] | None = None,
                 sort_within: list[str] | None = None) -> str:
     """Writes ``df`` as a new build of the stored table at ``path``; returns its folder."""
-    created = _dt.datetime.now()
-    build = f"build-{created:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
-    target = f"{path.rstrip('/')}/{build}"
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    record = spark.createDataFrame([(build, created)], "build string, created timestamp_ntz")
-    record.coalesce(1).write.mode("append").json(_manifest_path(path))
-    return target
+    return _add_build(spark, path, writer.parquet)
 
 
 def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flowwatch.operators import forecast, iforest, stl
+from flowwatch.operators import density, forecast, iforest, stl
 from flowwatch.plans import models
 
 H = dt.timedelta(hours=1)
@@ -100,3 +100,44 @@ def test_boosted_trees_beat_the_mean_on_held_out_hours(spark):
     errors = pred.agg(F.avg(F.abs(F.col("flow") - F.col("prediction"))).alias("m"),
                       F.avg(F.abs(F.col("flow") - F.lit(mean))).alias("b")).first()
     assert errors.m < 0.3 * errors.b
+
+
+def test_influences_equal_forecasts_with_one_feature_replaced(spark):
+    rng = np.random.default_rng(6)
+    rows = []
+    for h in range(24 * 30):
+        hour, rain = h % 24, float(rng.integers(0, 3))
+        rows.append((1, T0 + h * H, 100 + 5.0 * hour - 20 * rain, hour, h % 7 > 4, rain if h != 40 else None))
+    master = spark.createDataFrame(rows, "sensor_id long, ts timestamp_ntz, flow double, hour int, is_weekend boolean, rain double")
+    names = ["hour", "is_weekend", "rain"]
+    model = forecast.fit(master, features=names, max_iter=10, min_instances=5)
+    alerts = master.where(F.col("ts").isin([T0 + h * H for h in (3, 40, 500)]))
+    found = models.influences(alerts, master, master.na.drop(), model, names, top=2).collect()
+    typical = {"is_weekend": 0.0, **master.na.drop().agg(F.median("hour").alias("hour"), F.median("rain").alias("rain")).first().asDict()}
+    expected = set()
+    for h in (3, 500):
+        own = dict(zip(names, map(float, rows[h][3:]), strict=True))
+        tried = spark.createDataFrame([own | {n: typical[n], "feature": n} for n in names] + [own | {"feature": "none"}])
+        values = {r.feature: r.prediction for r in forecast.predict(tried, model, names).collect()}
+        order = sorted(names, key=lambda n: (-abs(values[n] - values["none"]), n))[:2]
+        expected |= {(1, rows[h][1], i, n, own[n], round(abs(values[n] - values["none"]), 9)) for i, n in enumerate(order, 1)}
+    assert {(r.sensor_id, r.ts, r.rank, r.feature, r.value, round(r.influence, 9)) for r in found} == expected
+
+
+def test_density_scores_equal_the_plain_formula(spark, monkeypatch):
+    monkeypatch.setattr(density, "BLOCK", 150)
+    monkeypatch.setattr(density, "SLICE", 64)
+    rng = np.random.default_rng(8)
+    points = np.concatenate([rng.normal(size=(400, 3)), rng.normal(size=(60, 3)) * 0.1 + 6, [[3.0, 3.0, 3.0]], np.repeat([[1.0, 1, 1]], 9, 0)])
+    training = np.arange(len(points)) % 4 > 0
+    df = spark.createDataFrame([(i, p.tolist(), bool(t)) for i, (p, t) in enumerate(zip(points, training, strict=True))],
+                               "id long, point array<double>, is_training boolean").repartition(3)
+    far = np.sqrt(((points[:, None] - points) ** 2).sum(axis=2))
+    far[:, ~training] = np.inf
+    np.fill_diagonal(far, np.inf)
+    near = np.argsort(far, axis=1, kind="stable")[:, :12]
+    width = np.take_along_axis(far, near, 1).max(axis=1)
+    dense = 1 / (1e-10 + np.maximum(width[near], np.take_along_axis(far, near, 1)).mean(axis=1))
+    scores = {row.id: row.score for row in density.density_scores(df, 12).collect()}
+    assert scores == pytest.approx(dict(enumerate(dense[near].mean(axis=1) / dense)), rel=1e-6)
+    assert max(scores, key=scores.get) == 460
