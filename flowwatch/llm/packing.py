@@ -8,7 +8,7 @@ source is owed after one sequence counts in the next, and what it is owed
 after one shard is carried into the following shards.
 
 Null and empty texts are documents of one token, the end mark. A null source
-is a source like any other. Repeated rows are packed each on their own.
+is a source like any other, apart from an empty one. Repeated rows are packed each on their own.
 Texts of any length are encoded whole and cut freely afterwards.
 """
 
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowwatch.llm.shared import read_table, stored
@@ -36,7 +36,7 @@ QUANTUM = 256
 PART = 16_384
 #: Bytes of text packed by one task.
 SHARD_BYTES = 6_000_000
-#: Shards in a row that carry deficits on; the next run starts at balance.
+#: Shards whose deficits are added up in one task; sums over earlier runs of them come on top.
 RUN = 1_000
 
 PARTS = "doc_id long, source string, start long, doc_tokens long, ids binary"
@@ -89,16 +89,14 @@ def deal(queues: dict[str, int], shares: dict[str, float], owed: dict[str, float
 
 def _pack(key: tuple, parts: pd.DataFrame, balance: pd.DataFrame) -> pd.DataFrame:
     """The pieces of one shard."""
-    parts = parts.assign(source=parts.source.fillna(""), null=parts.source.isna())
     parts = parts.sort_values(["doc_id", "start", "ids"], kind="stable")
-    balance = balance.assign(source=balance.source.fillna(""))
     waiting: dict[str, list[list]] = defaultdict(list)
     for row in parts.itertuples(index=False):
-        waiting[row.source].append([row, 0])
+        waiting[row.queue].append([row, 0])
     for queue in waiting.values():
         queue.reverse()
     queues = {source: sum(len(row.ids) // 4 for row, _ in queue) for source, queue in waiting.items()}
-    targets, owed = (dict(zip(balance.source, balance[c], strict=True)) for c in ("share", "owed"))
+    targets, owed = (dict(zip(balance.queue, balance[c], strict=True)) for c in ("share", "owed"))
     out: list[list] = []
     for source, take, sequence, offset in deal(queues, targets, owed):
         while take:
@@ -116,12 +114,43 @@ def _pack(key: tuple, parts: pd.DataFrame, balance: pd.DataFrame) -> pd.DataFram
                 waiting[source][-1][1] = used + n
     first = int(key[0]) << 32
     return pd.DataFrame(
-        [(row.doc_id, None if row.null else row.source, row.start + used, n, row.doc_tokens, first + sequence, offset,
+        [(row.doc_id, row.queue[1:] if row.queue else None, row.start + used, n, row.doc_tokens, first + sequence, offset,
           row.ids[4 * used : 4 * (used + n)]) for row, used, n, sequence, offset in out],
         columns=["doc_id", "source", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
     ).astype({"doc_id": "Int64"})
 
 
+def _queue() -> Column:
+    """A name for each source that also tells a null source from an empty one."""
+    return F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+
+
+def balances(totals: DataFrame, shares: DataFrame) -> DataFrame:
+    """(for_shard, source, share, owed): what all shards before this one have left each source behind its share.
+
+    totals: ``shard``, ``source``, ``tokens``. Sums run within RUN shards; those of whole runs are added from a table
+    with one row for each run and source.
+    """
+    totals = totals.withColumn("run", F.floor(F.col("shard") / RUN))
+    none = F.lit(0.0)
+
+    def earlier(*keys: str, order: str) -> Column:
+        return F.coalesce(F.sum("tokens").over(
+            Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)), none)
+
+    runs = totals.groupBy(F.col("run").alias("of_run"), F.col("source").alias("of_source")).agg(F.sum("tokens").alias("tokens"))
+    runs = runs.select("of_run", "of_source", earlier(order="of_run").alias("all_runs"), earlier("of_source", order="of_run").alias("own_runs"))
+    within = totals.select("shard", "source", "run", earlier("run", order="shard").alias("all"),
+                           earlier("run", "source", order="shard").alias("own"))
+    return (
+        within.join(runs, (F.col("run") == F.col("of_run")) & F.col("source").eqNullSafe(F.col("of_source")))
+        .join(shares.select(F.col("source").alias("of"), "share"), F.col("source").eqNullSafe(F.col("of")), "left")
+        .withColumn("share", F.coalesce("share", none))
+        .select(F.col("shard").alias("for_shard"), "source", "share",
+                ((F.col("all") + F.col("all_runs")) * F.col("share") - F.col("own") - F.col("own_runs")).alias("owed"))
+    )
+
+
 def packed(docs: DataFrame, vocabulary: str, shares: DataFrame | None = None) -> DataFrame:
     """Packs ``docs`` (``doc_id``, ``source``, ``text``) into sequences of at most 1024 tokens.
 
@@ -139,17 +168,8 @@ def packed(docs: DataFrame, vocabulary: str, shares: DataFrame | None = None) ->
     if shares is None:
         tokens = totals.agg(F.sum("tokens")).first()[0] or 1
         shares = totals.groupBy("source").agg((F.sum("tokens") / tokens).alias("share"))
-    run = F.floor(F.col("shard") / RUN)
-    before = Window.partitionBy("run").orderBy("shard").rangeBetween(Window.unboundedPreceding, -1)
-    own = Window.partitionBy("run", "source").orderBy("shard").rangeBetween(Window.unboundedPreceding, -1)
-    balance = (
-        totals.join(shares.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left")
-        .withColumns({"run": run, "share": F.coalesce("share", F.lit(0.0))})
-        .withColumn("owed", F.coalesce(F.sum("tokens").over(before), F.lit(0.0)) * F.col("share")
-                    - F.coalesce(F.sum("tokens").over(own), F.lit(0.0)))
-        .select(F.col("shard").alias("for_shard"), F.col("source").alias("source"), "share", "owed")
-    )
-    return parts.groupBy("shard").cogroup(balance.groupBy("for_shard")).applyInPandas(_pack, PIECES)
+    return parts.withColumn("queue", _queue()).drop("source").groupBy("shard").cogroup(
+        balances(totals, shares).withColumn("queue", _queue()).drop("source").groupBy("for_shard")).applyInPandas(_pack, PIECES)
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
