@@ -209,9 +209,11 @@ def without_copies(docs: DataFrame) -> DataFrame:
 
     Documents without words are linked with nothing and stay.
     """
-    keep = joined(docs).where("id <=> component_id").select(F.col("id").alias("of"), F.col("text_key").alias("key")).distinct()
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("of")) & F.xxhash64("text").eqNullSafe(F.col("key"))
-    return docs.join(keep, same, "left_semi")
+    keep = joined(docs).where("id <=> component_id").select("id", "text_key").distinct()
+    # Packed into one column, the documents may have columns of any name.
+    rows = docs.select(F.struct("*").alias("doc"))
+    same = F.col("doc.doc_id").cast("long").eqNullSafe(F.col("id")) & F.xxhash64("doc.text").eqNullSafe(F.col("text_key"))
+    return rows.join(keep, same, "left_semi").select("doc.*")
 
 
 def join_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,9 @@ RULES = (
     Rule("word length", "try_divide(word_chars, n_words)", least=2, most=12),
     Rule("symbols per word", "try_divide(n_symbols, n_words)", most=0.1),
     Rule("exclamation marks per word", "try_divide(n_exclamations, n_words)", most=0.1),
-    Rule("stop words per word", "try_divide(n_stop_words, n_words)", least=0.04),
+    # The stop words are those of languages in Latin letters. In other scripts a letter has two bytes or more.
+    Rule("stop words per word",
+         "CASE WHEN octet_length(text) > 1.4 * char_length(text) THEN 1 ELSE try_divide(n_stop_words, n_words) END", least=0.04),
     Rule("words equal to the one before", "try_divide(n_doubled_words, n_words)", most=0.3),
     Rule("repeated lines", "try_divide(n_dup_lines, n_lines)", most=0.3),
 )

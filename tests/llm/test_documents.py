@@ -41,6 +41,15 @@ def test_quality_measures(odd_docs, no_docs):
     assert quality_rules.passing(no_docs).count() == 0
 
 
+def test_clean_texts_in_other_scripts_pass(spark):
+    """Made-up sentences in Russian and Greek, and one without any function word."""
+    texts = {1: "Мы вчера долго гуляли по старому городу и потом пили чай у реки, где было тихо и светло до самого вечера, а дети играли рядом.",
+             2: "Το πρωί πήγαμε στην αγορά και αγοράσαμε ψωμί, ελιές και τυρί, και μετά καθίσαμε στη θάλασσα μέχρι το βράδυ με φίλους από το χωριό.",
+             3: " ".join(f"wort{chr(97 + i)}" for i in range(26))}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
+    assert {row.doc_id for row in quality_rules.passing(docs).collect()} == {1, 2}
+
+
 def test_secrets_match_plain_patterns(spark, odd_docs):
     kinds = {kind.name: kind for kind in secrets.KINDS if kind.name in secrets.BASE_KINDS}
     rng = random.Random(2)
@@ -104,6 +113,8 @@ def test_ngram_join(spark, odd_docs, no_docs):
     assert found[100] == {(296, 100)} and found[101] == {(291, 100)} and found[102] == {(291, 100)} and found[103] == {(146, 103)}
     assert found[2] == {(0, 2)} and found[3] == {(0, 3)} and {component for _, component in found[7]} == {1}
     assert ngram_join.without_copies(docs).where("doc_id >= 100").count() == 2
+    clashing = docs.selectExpr("doc_id", "text", "1 AS of", "2 AS key", "3 AS id", "4 AS text_key")
+    assert ngram_join.without_copies(clashing).columns == clashing.columns
     assert ngram_join.joined(no_docs).count() == 0
 
 
@@ -157,6 +168,27 @@ def test_packing_keeps_every_id_once(odd_docs, no_docs, vocabulary):
     assert packing.packed(no_docs, vocabulary).count() == 0
 
 
+def test_what_earlier_shards_owe_is_carried_over_all_runs(spark, monkeypatch):
+    monkeypatch.setattr(packing, "RUN", 3)
+    rng = random.Random(1)
+    totals = [(shard, source, float(rng.randint(1, 900))) for shard in range(11) for source in ("a", "", None) if rng.random() < 0.8]
+    shares = {"a": 0.5, "": 0.2, None: 0.3}
+    found = packing.balances(spark.createDataFrame(totals, "shard long, source string, tokens double"),
+                             spark.createDataFrame(list(shares.items()), "source string, share double")).collect()
+    assert {(r.for_shard, r.source): (r.share, round(r.owed, 6)) for r in found} == {
+        (shard, source): (shares[source], round(
+            shares[source] * sum(n for s, _, n in totals if s < shard) - sum(n for s, k, n in totals if s < shard and k == source), 6))
+        for shard, source, _ in totals}
+
+
+def test_null_and_empty_sources_have_shares_of_their_own(spark, vocabulary):
+    docs = spark.createDataFrame([(i, "a b c d " * 900, (None, "")[i % 2]) for i in range(8)], "doc_id int, text string, source string")
+    shares = spark.createDataFrame([(None, 0.5), ("", 0.5)], "source string, share double")
+    pieces = packing.packed(docs, vocabulary, shares).toPandas()
+    full = pieces[pieces.sequence_id < pieces.sequence_id.max()].assign(null=pieces.source.isna())
+    assert (full.groupby(["sequence_id", "null"]).length.sum() == packing.LENGTH // 2).all()
+
+
 def test_deal_follows_the_mixture():
     queues, shares = {"a": 60_000, "b": 30_000, "c": 10_000}, {"a": 0.6, "b": 0.3, "c": 0.1}
     served = collections.Counter()
@@ -241,3 +273,24 @@ def test_only_near_copies_of_one_document_keep_repeated_passages(spark):
 @pytest.mark.parametrize("text", ["", "a", "a b c d", "a b c d e"])
 def test_short_texts_have_one_shingle(text):
     assert len(ngram_join.shingles(text)) == bool(text)
+
+
+def test_whole_pipeline(spark, tmp_path):
+    """Every stage does its work on made-up documents, and clean ones reach the sequences whole."""
+    import corpus_pipeline
+
+    rng = random.Random(12)
+
+    def prose(n):
+        return " ".join(" ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(8)) + " of the land." for _ in range(n))
+
+    clean, leak, notice = [prose(8) for _ in range(5)], prose(3), prose(6)
+    texts = [*clean, clean[0], "$$$ ### " * 40, f"{prose(6)} {leak}", f"{prose(9)} {notice}", f"{prose(9)} {notice}"]
+    docs = [(i, text, "en", "web", len(text)) for i, text in enumerate(texts)]
+    spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("b1", leak)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).toPandas()
+    assert set(pieces.doc_id) == {0, 1, 2, 3, 4, 8, 9}
+    tokens_of = pieces.groupby("doc_id").length.sum()
+    assert (tokens_of == pieces.groupby("doc_id").doc_tokens.first()).all()
+    assert tokens_of[9] < 0.7 * tokens_of[8]
