@@ -71,17 +71,17 @@ def gate_alerts(df: DataFrame, alert: str = "alert", accuracy: str = "accuracy")
     })
 
 
-def align_scores(frames: dict[str, DataFrame], key: Sequence[str] = ("sensor_id", "ts")) -> DataFrame:
-    """Full outer join of detector outputs into one row per key.
+def align_scores(rows: DataFrame, frames: dict[str, DataFrame], key: Sequence[str] = ("sensor_id", "ts")) -> DataFrame:
+    """The outputs of all detectors beside the key of each of ``rows``, which every detector has scored.
 
     ``frames`` maps a detector name to a DataFrame with the key, ``score``
     and ``alert``. The result holds score_<name> (NULL where absent) and
     alert_<name> (false where absent or NULL).
     """
     key = list(key)
-    out = None
+    out = rows.select(*key)
     for name, frame in frames.items():
         part = frame.select(*key, F.col("score").alias(f"score_{name}"),
                             F.col("alert").alias(f"alert_{name}"))
-        out = part if out is None else out.join(part, key, "full_outer")
+        out = out.join(part, key, "left")
     return out.withColumns({f"alert_{n}": F.coalesce(F.col(f"alert_{n}"), F.lit(False)) for n in frames})

@@ -72,7 +72,10 @@ def sample_segments(master: DataFrame, n: int = 100, seed: int = settings.SEED,
     The window limits only the start hour (inclusive at both ends).
     Columns: sensor_id, start_ts, duration_hours, kind, intensity.
     """
-    good = master.where(F.col("is_reliable")).select("sensor_id", "ts", _hour_index(F.col("ts")).alias("_h"))
+    # Each sensor's slots begin at an hour of their own, so that segments can start at any hour.
+    shift = F.floor(_uniform(seed, "shift", F.col("sensor_id")) * SLOT_HOURS).cast("long")
+    good = master.where(F.col("is_reliable") & (F.col("ts") >= wall_clock(window_start))).select(
+        "sensor_id", "ts", (_hour_index(F.col("ts")) + shift).alias("_h"))
     w = Window.partitionBy("sensor_id").orderBy("_h")
     islands = good.withColumn("_island", F.col("_h") - F.row_number().over(w))
     islands = islands.withColumn(
@@ -106,7 +109,6 @@ def sample_segments(master: DataFrame, n: int = 100, seed: int = settings.SEED,
                             "_island_end")
     eligible = slots.join(starts, ["sensor_id", "_start"]).where(
         F.col("_start") + F.col("duration_hours") - 1 <= F.col("_island_end"))
-    eligible = eligible.where(F.col("start_ts") >= wall_clock(window_start))
     if window_end is not None:
         eligible = eligible.where(F.col("start_ts") <= wall_clock(window_end))
     picked = None

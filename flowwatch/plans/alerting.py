@@ -122,19 +122,22 @@ WHERE ts < TIMESTAMP '2025-10-01 00:00:00' AND is_reliable AND flow IS NOT NULL
   AND wind_speed_10m IS NOT NULL"""
 
 
-def statistical_detectors(master: DataFrame) -> dict[str, DataFrame]:
-    """The three statistical detectors, each as (sensor_id, ts, score, alert)."""
+def statistical_detectors(master: DataFrame) -> DataFrame:
+    """Scores and alerts of the three statistical detectors for every master row, added one after the other."""
+    def named(df: DataFrame, name: str) -> DataFrame:
+        kept = [c for c in df.columns if c in master.columns or c.startswith(("score_", "alert_"))]
+        return df.select(*kept, F.col("score").alias(f"score_{name}"), F.coalesce("alert", F.lit(False)).alias(f"alert_{name}"))
+
     z = detectors.robust_zscore(master).withColumn(
         "alert", detectors.gate(F.col("score") > F.lit(settings.SEASONAL_CUT), F.col("accuracy")))
-    b2 = detectors.contamination_alerts(detectors.week_change_scores(master))
-    b3 = detectors.residual_scores(master.withColumn("prediction", F.col("rolling_mean_24h")))
-    return {name: frame.select("sensor_id", "ts", "score", "alert")
-            for name, frame in (("b1", z), ("b2", b2), ("b3", b3))}
+    changes = detectors.contamination_alerts(detectors.week_change_scores(named(z, "b1")))
+    residuals = detectors.residual_scores(named(changes, "b2").withColumn("prediction", F.col("rolling_mean_24h")))
+    return named(residuals, "b3").select(*KEY, *[f"{kind}_{name}" for kind in ("score", "alert") for name in ensemble.DETECTORS])
 
 
 def align_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three detectors' scores and alerts in one row per sensor-hour."""
-    return ensemble.align_scores(statistical_detectors(tables.master_table(spark, data_dir)))
+    return statistical_detectors(tables.master_table(spark, data_dir))
 
 
 ALIGN_CTE = ZSCORE_CTE + "," + CONTAMINATION_CTE + "," + RESIDUAL_CTE + """,

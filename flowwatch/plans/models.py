@@ -230,7 +230,7 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "b2": isolation_detector(spark, data_dir),
         "b3": forecast_detector(spark, data_dir),
     }
-    return ensemble.align_scores(frames)
+    return ensemble.align_scores(tables.master_table(spark, data_dir), frames)
 
 
 def model_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:

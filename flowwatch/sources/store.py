@@ -13,6 +13,7 @@ import datetime as _dt
 import hashlib
 import uuid
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
@@ -94,19 +95,27 @@ def _code_digest() -> str:
     return digest.hexdigest()
 
 
+def _file_state(df: DataFrame) -> tuple:
+    """Number of the files behind a scan, and a sum over their paths, sizes and times; one row for each file."""
+    files = [unquote(file) for file in df.inputFiles()]
+    if not files:
+        return (0, None)
+    # Without its content column, this source only lists.
+    listed = df.sparkSession.read.format("binaryFile").load(files).select(
+        F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("file"))
+    return tuple(listed.agg(F.count("*"), F.sum("file")).first())
+
+
 def input_signature(*frames: DataFrame, params: str = "") -> str:
     """A short digest of the files behind some scans and of this library's code.
 
     Stored tables are keyed by it, so new files, files written over in
-    place, or a new version of the code never reuse an old build. Path, size
-    and time of each file are summed up by Spark; no column is read.
+    place, or a new version of the code never reuse an old build.
     """
     digest = hashlib.sha1(_code_digest().encode())
     digest.update(params.encode())
-    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
     for df in frames:
-        state = df.select(file.alias("file")).agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first()
-        digest.update(repr(tuple(state)).encode())
+        digest.update(repr(_file_state(df)).encode())
     return digest.hexdigest()[:16]
 
 

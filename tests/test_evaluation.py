@@ -88,3 +88,12 @@ def test_delay_until_the_first_alert(spark):
              evaluation.delays(segments, scores).collect()}
     assert found == {"shift": (2, 7, 2, 1, 2.0, 0.286), "drop": (1, 1, 1, 1, 0.0, 1.0), "spike": (0, 0, 0, 0, None, 0.0),
                      "zero_plateau": (0, 0, 0, 0, None, 0.0)}
+
+
+def test_segments_start_at_any_hour(spark):
+    start = dt.datetime(2025, 10, 1)
+    master = spark.range(40).selectExpr("id AS sensor_id", "true AS is_reliable").crossJoin(
+        spark.range(-48, 24 * 20).selectExpr("id AS h")).selectExpr(
+        "sensor_id", "is_reliable", f"TIMESTAMP_NTZ '{start}' + make_dt_interval(0, CAST(h AS INT)) AS ts")
+    found = injection.sample_segments(master, n=400).collect()
+    assert len(found) == 400 and {row.start_ts.hour for row in found} == set(range(24)) and min(row.start_ts for row in found) >= start

@@ -17,3 +17,14 @@ def test_forced_rebuild_replaces_what_readers_see(spark, tmp_path):
         return store.materialize(spark, str(tmp_path / "table"), lambda: spark.range(n), force=force).count()
 
     assert [rows(3), rows(4), rows(4, force=True), rows(5)] == [3, 3, 4, 4]
+
+
+def test_signature_follows_the_files_not_the_rows(spark, tmp_path):
+    from flowwatch.sources.store import input_signature
+
+    folder = str(tmp_path / "a table")
+    spark.range(10).repartition(2).write.parquet(folder)
+    one = input_signature(spark.read.parquet(folder))
+    assert one == input_signature(spark.read.parquet(folder).where("id > 3"))
+    spark.range(1).write.mode("append").parquet(folder)
+    assert one != input_signature(spark.read.parquet(folder))
