@@ -7,8 +7,10 @@ inside a repeated passage cover all of its lines. So every run of whole lines
 with 20 words or more that an earlier document has is found, and removed.
 Shorter set phrases stay.
 
-Windows are equal if their 128-bit hashes are; among 10**11 windows, two
-different ones share a hash with a probability below 1e-16.
+The hash of a window rolls over the hashes of its lines, so each line is hashed
+once however many windows hold it, and white space between lines makes no
+difference. Windows are equal if their 128-bit hashes are; among 10**11
+windows, two different ones share a hash with a probability below 1e-15.
 
 A near copy keeps the passages that it shares with the document it resembles,
 so that the search for near-duplicates finds the two and drops it as a whole.
@@ -23,8 +25,8 @@ null id comes last.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,27 +36,55 @@ from pyspark.sql import functions as F
 
 from flowwatch.llm.ngram_join import LINK, shingles
 from flowwatch.llm.shared import read_table, stored
+from flowwatch.llm.word_hashes import mixed
 
 #: Words from which a passage is removed.
 LEAST_WORDS = 20
 
-#: Ends of sentences and lines, with the white space that follows.
-_BREAK = re.compile(r"[.!?\n]\s+|\n")
+#: Characters of texts that are cut into lines together.
+GROUP_CHARS = 2_000_000
+
+#: Which characters are white space; none lies beyond U+3000.
+_SPACE = np.array([chr(c).isspace() for c in range(0x3002)])
+
+#: Odd, and 3 modulo 4, so that lines in another order give another hash.
+_BASES = 0xD1342543DE82EF97, 0x9E3779B97F4A7C1B
 
 WINDOWS = "id long, text_key long, high long, low long, start int, end int, again boolean"
 
 
-def lines(text: str) -> tuple[list[int], list[int], list[int]]:
-    """(start, end, words) of the lines of a text."""
-    starts, ends, words, at = [], [], [], len(text) - len(text.lstrip())
-    for after in [*(m.end() for m in _BREAK.finditer(text, at)), len(text)]:
-        line = text[at:after]
-        if n := len(line.split()):
-            starts.append(at)
-            ends.append(at + len(line.rstrip()))
-            words.append(n)
-        at = after
-    return starts, ends, words
+def lines(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text number, start, end, words, two halves of the hash) of the lines of some texts; places count in the joined texts."""
+    joined = "\n".join(texts)
+    chars = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+    edges = np.flatnonzero(np.diff(_SPACE[np.minimum(chars, len(_SPACE) - 1)], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    # A word begins a line if a newline or the end of a sentence comes before it.
+    row = np.searchsorted(np.flatnonzero(chars == ord("\n")), starts)
+    begins = np.diff(row, prepend=-1) != 0
+    begins[1:] |= np.isin(chars[ends[:-1] - 1], [ord(c) for c in ".!?"])
+    first = np.flatnonzero(begins)
+    after = np.append(first, len(starts))[1:]
+    start, end = starts[first], ends[after - 1]
+    hashes = b"".join([xxhash.xxh3_128_digest(joined[i:j]) for i, j in zip(start.tolist(), end.tolist(), strict=True)])
+    of = np.searchsorted(_offsets(texts), start, "right") - 1
+    return of, start, end, after - first, np.frombuffer(hashes, np.uint64).reshape(-1, 2)
+
+
+def _offsets(texts: list[str]) -> np.ndarray:
+    """Where each text starts if they are joined with one character between them."""
+    sizes = np.array([len(text) + 1 for text in texts], np.int64)
+    return np.cumsum(sizes) - sizes
+
+
+def _rolling(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """One hash for each run of lines, from ``first`` to ``last``: a polynomial of their hashes, by running sums."""
+    up, down = (np.tile(np.array(base, np.uint64), (len(hashes) + 1, 1)) for base in (_BASES, [pow(b, -1, 1 << 64) for b in _BASES]))
+    up[0] = down[0] = 1
+    up, down = np.multiply.accumulate(up), np.multiply.accumulate(down)
+    total = np.zeros_like(up)
+    np.cumsum(hashes * up[:-1], axis=0, out=total[1:])
+    return mixed((total[last + 1] - total[first]) * down[first])
 
 
 def windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -62,38 +92,36 @@ def windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 
     Again: the same text has an equal window that ends before this one starts.
     """
-    parts = [lines(text) for text in texts]
-    sizes = [len(part[0]) for part in parts]
-    of = np.repeat(np.arange(len(texts)), sizes)
-    start, end, words = (np.array([x for part in parts for x in part[i]], np.int64) for i in range(3))
+    of, start, end, words, hashes = lines(texts)
+    sizes = np.bincount(of, minlength=len(texts))
     total, row = np.concatenate([[0], np.cumsum(words)]), np.arange(len(of))
-    stop = np.cumsum(sizes, dtype=np.int64)[of]
+    stop = np.cumsum(sizes)[of]
     last = np.searchsorted(total, total[:-1] + LEAST_WORDS) - 1
     first = np.searchsorted(total, total[1:] - LEAST_WORDS, "right") - 1
     ahead = last < stop
-    back = first >= stop - np.array(sizes, np.int64)[of]
+    back = first >= stop - sizes[of]
     back[back] = last[first[back]] != row[back]
     a, b = np.concatenate([row[ahead], first[back]]), np.concatenate([last[ahead], row[back]])
     order = np.lexsort((b, a))
-    of, start, end = of[a[order]], start[a[order]], end[b[order]]
-    hashes, again, now, seen = [], [], -1, {}
-    for number, left, right in zip(of.tolist(), start.tolist(), end.tolist(), strict=True):
-        if number != now:
-            now, text, seen = number, texts[number], {}
-        found = xxhash.xxh3_128_digest(text[left:right])
-        hashes.append(found)
-        again.append(seen.setdefault(found, right) <= left)
-    return of, np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2), start, end, np.array(again, bool)
+    a, b = a[order], b[order]
+    found, of = _rolling(hashes, a, b), of[a]
+    start, end = start[a] - _offsets(texts)[of], end[b] - _offsets(texts)[of]
+    _, earliest, place = np.unique(found[:, 0] ^ mixed(of.astype(np.uint64)), return_index=True, return_inverse=True)
+    earliest = earliest[place]
+    return of, found.view(np.int64), start, end, (found[earliest, 1] == found[:, 1]) & (end[earliest] <= start)
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        of, hashes, starts, ends, again = windows([text or "" for text in batch.column("text").to_pylist()])
-        of = pa.array(of, pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id").take(of), batch.column("text_key").take(of), pa.array(hashes[:, 0]), pa.array(hashes[:, 1]),
-             pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(again)],
-            ["id", "text_key", "high", "low", "start", "end", "again"])
+        texts = [text or "" for text in batch.column("text").to_pylist()]
+        group = _offsets(texts) // GROUP_CHARS
+        for first, last in pairwise([*np.flatnonzero(np.diff(group, prepend=-1)).tolist(), len(texts)]):
+            of, hashes, starts, ends, again = windows(texts[first:last])
+            of = pa.array(of + first, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(of), batch.column("text_key").take(of), pa.array(hashes[:, 0]), pa.array(hashes[:, 1]),
+                 pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(again)],
+                ["id", "text_key", "high", "low", "start", "end", "again"])
 
 
 def without(text: str, spans: list[tuple[int, int]]) -> tuple[str, int]:
@@ -115,14 +143,12 @@ def without(text: str, spans: list[tuple[int, int]]) -> tuple[str, int]:
     return "".join([*parts, rest]), sum(len(text[start:end].split()) for start, end in merged)
 
 
-def _remover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        docs = batch.column("doc")
-        done = [(text, 0) if not cuts else without(text, [(c["start"], c["end"]) for c in cuts])
-                for text, cuts in zip(docs.field("text").to_pylist(), batch.column("cuts").to_pylist(), strict=True)]
-        texts, removed = zip(*done, strict=True) if done else ((), ())
-        yield pa.RecordBatch.from_arrays([docs, pa.array(texts, pa.string()), pa.array(removed, pa.int64())],
-                                         ["doc", "new_text", "words_removed"])
+def _rest(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+    """What is left of the texts that have cuts; null for all others."""
+    done = [without(text, [(c["start"], c["end"]) for c in spans]) if spans else (None, 0)
+            for text, spans in zip(texts.to_pylist(), cuts.to_pylist(), strict=True)]
+    return pa.StructArray.from_arrays([pa.array([text for text, _ in done], pa.string()),
+                                       pa.array([removed for _, removed in done], pa.int64())], ["new_text", "words_removed"])
 
 
 def _alike(one: np.ndarray, other: np.ndarray) -> bool:
@@ -132,19 +158,24 @@ def _alike(one: np.ndarray, other: np.ndarray) -> bool:
 
 def _copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows that are near copies of their mate, both as they are and without what either shares with others."""
-    last, other = None, np.zeros(0, np.uint64)
+    last = other = rest = None
     for batch in batches:
         near = []
         columns = (batch.column(c).to_pylist() for c in ("mate", "text", "cuts", "mate_text", "mate_cuts"))
         for mate, text, cuts, mate_text, mate_cuts in zip(*columns, strict=True):
-            if last != mate_text:
-                last, other = mate_text, shingles(mate_text)
-            own = shingles(text)
-            alike = _alike(own, other)
+            if last != (mate, mate_text):
+                last, other, rest = (mate, mate_text), None, None
+            own = None
+            alike = text == mate_text
+            if not alike:
+                other = shingles(mate_text) if other is None else other
+                own = shingles(text)
+                alike = _alike(own, other)
             foreign = [(c["start"], c["end"]) for c in cuts if c["first_id"] != mate]
             if alike and (foreign or mate_cuts):
-                left = without(mate_text, [(c["start"], c["end"]) for c in mate_cuts or ()])[0]
-                alike = _alike(shingles(without(text, foreign)[0]), shingles(left))
+                if rest is None:
+                    rest = shingles(without(mate_text, [(c["start"], c["end"]) for c in mate_cuts or ()])[0])
+                alike = _alike(shingles(without(text, foreign)[0]) if foreign or own is None else own, rest)
             near.append(alike)
         yield batch.select(["id", "text_key", "mate"]).filter(pa.array(near, pa.bool_()))
 
@@ -184,8 +215,11 @@ def deduplicated(docs: DataFrame) -> DataFrame:
         repeats["id"], repeats["text_key"],
         F.expr("CASE WHEN whole IS NULL THEN cuts ELSE filter(cuts, c -> NOT c.first_id <=> whole) END").alias("cuts"))
     rows = docs.select(F.struct("*").alias("doc"), *keys)
-    schema = f"doc {rows.schema['doc'].dataType.simpleString()}, new_text string, words_removed long"
-    return rows.join(cuts, _same(rows, cuts), "left").select("doc", "cuts").mapInArrow(_remover, schema)
+    rows = rows.join(cuts, _same(rows, cuts), "left").select("doc", "cuts")
+    # Only texts that lose something go through Python.
+    rest = F.arrow_udf(_rest, "new_text string, words_removed long")
+    rows = rows.withColumn("rest", rest(F.when(F.size("cuts") > 0, F.col("doc.text")), "cuts"))
+    return rows.select("doc", F.coalesce("rest.new_text", "doc.text").alias("new_text"), "rest.words_removed")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
