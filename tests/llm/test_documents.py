@@ -222,6 +222,32 @@ def test_language_model_scores(odd_docs, no_docs):
     assert lm_scores.scored(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("order", [1, 3])
+def test_language_model_of_any_order(spark, order):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choice("abcd") for _ in range(rng.randrange(12))) for _ in range(30)]
+    counts = collections.Counter(
+        tuple(own[i : i + n]) for own in map(str.split, texts) for n in range(1, order + 1) for i in range(len(own) - n + 1))
+    corpus = sum(len(text.split()) for text in texts)
+
+    def chance(gram):
+        if len(gram) == 1:
+            return counts[gram] / corpus
+        return counts[gram] / counts[gram[:-1]] if counts[gram] >= 2 else 0.4 * chance(gram[1:])
+
+    def score(own):
+        logs = []
+        for i in range(len(own)):
+            gram = tuple(own[max(0, i - order + 1) : i + 1])
+            # The first words of a text have no long n-gram and back off for each word that is missing.
+            logs.append(np.log10(chance(gram) * 0.4 ** (order - len(gram))))
+        return np.mean(logs) if logs else np.nan
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {row.id: row.score if row.n_words else np.nan for row in lm_scores.scored(docs, order).collect()}
+    np.testing.assert_allclose([found[i] for i in range(30)], [score(text.split()) for text in texts])
+
+
 def test_repeated_passages_go_and_set_phrases_stay(spark, odd_docs, no_docs):
     rng = random.Random(9)
 
