@@ -40,12 +40,16 @@ BLOCKS = "block string, ids array<long>, lengths array<int>, vocabulary binary,
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Whole numbers with their lowest bytes first, then the next and so on, so that unused bytes compress to nothing."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Whole numbers in as few bytes as the largest needs: their number, then the lowest byte of all, the next, and so on."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, : len(planes)] = planes.T
+    return values.view("<u8").ravel()
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +162,7 @@ def scored(docs: DataFrame, order: int = ORDER) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(size // PARTITION_BYTES + 1)
     blocks = stored(docs.select(F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(_blocks, BLOCKS), "blocks")
-    corpus = blocks.agg(F.sum(F.octet_length("words") / 8)).first()[0] or 1
+    corpus = blocks.agg(F.sum(F.expr("aggregate(lengths, 0L, (n, more) -> n + more)"))).first()[0] or 1
     asked = blocks.mapInPandas(_asked(partitions, order), "part long, block string, keys binary, counts binary")
     totals = asked.groupBy("part").applyInPandas(_totals, "block string, part long, totals binary")
     return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInPandas(
