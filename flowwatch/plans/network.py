@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowwatch import settings
@@ -50,10 +50,15 @@ def network_hours(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: against_typical_day(tables.flow_table(spark, data_dir), tables.accuracy_table(spark, data_dir), raw[2]))
 
 
+def deviation(flow: Column) -> Column:
+    """The robust z-score of a flow against ``expected`` and ``mad``."""
+    divisor = F.when(F.col("mad") == 0, F.lit(1.0)).otherwise(MAD_SCALE * F.col("mad"))
+    return F.abs(flow - F.col("expected")) / divisor
+
+
 def unusual_hours(hours: DataFrame, cut: float = settings.SEASONAL_CUT) -> DataFrame:
     """Hours whose robust z-score is above ``cut``, with the number of sensors alerting at the same time."""
-    divisor = F.when(F.col("mad") == 0, F.lit(1.0)).otherwise(MAD_SCALE * F.col("mad"))
-    alerts = hours.withColumn("score", F.abs(F.col("flow") - F.col("expected")) / divisor).where(F.col("score") > cut)
+    alerts = hours.withColumn("score", deviation(F.col("flow"))).where(F.col("score") > cut)
     # One row for each hour of the period, whatever the number of sensors.
     together = alerts.groupBy("ts").agg(F.count("*").alias("n_sensors"))
     return alerts.join(F.broadcast(together), "ts").select("sensor_id", "ts", "flow", "expected", "score", "n_sensors")
