@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowwatch.functions.calendar import with_calendar_parts, with_holidays
-from flowwatch.functions.cells import parse_accuracy, parse_count, slot_timestamp
+from flowwatch.functions.cells import ACCURACY_STEPS, NUMBER_STEPS, parse_accuracy, parse_count, slot_timestamp
 from flowwatch.operators import (
     detectors,
     ensemble,
@@ -20,6 +20,7 @@ from flowwatch.operators import (
     ranking,
     setops,
 )
+from flowwatch.sources.exports import packed_cells, parsed_cells
 
 H = dt.timedelta(hours=1)
 T0 = dt.datetime(2024, 1, 1)
@@ -38,6 +39,16 @@ def test_accuracy_cells(spark):
     assert got == [85.0, 0.0, None, None, 85.0, 85.5, None, None]
 
 
+def test_cells_in_one_text_are_parsed_like_single_ones(spark):
+    """The control characters are made up for the test."""
+    cells = ["12", "x", "nan", None, " 57.0 ", "-1", "1e999", "", "85%", "85 %", "-1%", "1\x02", "\x01", "3"]
+    single = spark.createDataFrame([(c,) for c in cells], "c string").select(parse_count("c"), parse_accuracy("c")).collect()
+    row = spark.createDataFrame([tuple(cells)], ", ".join(f"c{i} string" for i in range(len(cells))))
+    packed = packed_cells(row.columns)
+    got = row.select(parsed_cells(packed, NUMBER_STEPS), parsed_cells(packed, ACCURACY_STEPS)).first()
+    assert [list(values) for values in got] == [[r[0] for r in single], [r[1] for r in single]]
+
+
 def test_slot_timestamp_ignores_session_zone(spark):
     previous = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Europe/Rome")
