@@ -20,6 +20,7 @@ from flowwatch.operators import (
     ranking,
     setops,
 )
+from flowwatch.operators.profiles import sensor_catalog
 from flowwatch.sources.exports import packed_cells, parsed_cells
 
 H = dt.timedelta(hours=1)
@@ -49,6 +50,16 @@ def test_cells_in_one_text_are_parsed_like_single_ones(spark):
     assert [list(values) for values in got] == [[r[0] for r in single], [r[1] for r in single]]
 
 
+def test_catalog_does_not_sort_hours(spark):
+    rows = [(1, "N1", dt.datetime(2024, 1, 1, h), float(h), None if h < 2 else "Via Roma", None, 11.0, 44.0) for h in range(4)]
+    found = sensor_catalog(spark.createDataFrame(
+        rows, "sensor_id long, station_id string, ts timestamp_ntz, flow double, street string, direction string, lon double, lat double"))
+    assert [tuple(r) for r in found.collect()] == [(1, "N1", "Via Roma", None, 11.0, 44.0, 4, 1.5)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    # The deepest aggregation comes last.
+    assert plan.rfind("HashAggregate") > plan.rfind("SortAggregate")
+
+
 def test_slot_timestamp_ignores_session_zone(spark):
     previous = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Europe/Rome")
