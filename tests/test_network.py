@@ -51,3 +51,17 @@ def test_union_keeps_rows_and_columns_of_all_exports(spark):
         got = union_exports(order)
         assert got.columns == ["id", "lane", "street"]
         assert sorted(map(tuple, got.collect())) == expected
+
+
+def test_days_are_compared_whole(spark):
+    """Counts of 10, 20 and 60 at every hour of three Mondays, one hour unreliable; a second sensor has no accuracy."""
+    days = [dt.date(2025, 3, 3), dt.date(2025, 3, 10), dt.date(2025, 3, 17)]
+    flows = [(s, day, [n] * 24) for s in (1, 2) for day, n in zip(days, (10.0, 20.0, 60.0))]
+    shares = [(1, day, [79.0 if (day, h) == (days[2], 5) else None if h == 6 else 80.0 for h in range(24)]) for day in days]
+    got = network.against_typical_day(
+        spark.createDataFrame(flows, "sensor_id long, day date, flows array<double>"),
+        spark.createDataFrame(shares, "sensor_id long, day date, shares array<double>"),
+        spark.createDataFrame([], "day date, name string, scope string"))
+    rows = {r.ts: (r.sensor_id, r.flow, r.expected, r.mad) for r in got.collect()}
+    assert len(rows) == 3 * 23 - 1
+    assert rows[dt.datetime(2025, 3, 17, 4)] == (1, 60.0, 20.0, 10.0) and rows[dt.datetime(2025, 3, 3, 5)] == (1, 10.0, 15.0, 5.0)
