@@ -32,7 +32,7 @@ def revised_hours(counts: DataFrame, accuracy: DataFrame, flows: DataFrame, shar
     """What the report knew and what is known now, for every hour of the sensor-days with late rows.
 
     ``counts`` and ``accuracy`` are the landed exports, ``flows`` and
-    ``shares`` their final hourly tables. Columns: sensor_id, ts, flow_known,
+    ``shares`` their final tables of days. Columns: sensor_id, ts, flow_known,
     accuracy_known, flow and accuracy.
     """
     landed = [(counts, F.to_date("data")), (accuracy, F.to_date("data_2"))]
@@ -46,8 +46,8 @@ def revised_hours(counts: DataFrame, accuracy: DataFrame, flows: DataFrame, shar
     sources = {
         "flow_known": exports.ingest_flow_export(known_counts).select("sensor_id", "ts", F.col("flow").alias("flow_known")),
         "accuracy_known": exports.ingest_accuracy_export(known_accuracy).withColumnRenamed("accuracy", "accuracy_known"),
-        "flow": touched(flows, "sensor_id", F.to_date("ts")).select("sensor_id", "ts", "flow"),
-        "accuracy": touched(shares, "sensor_id", F.to_date("ts")).select("sensor_id", "ts", "accuracy"),
+        "flow": exports.by_hour(touched(flows, "sensor_id", F.col("day")), "flows", "flow").select("sensor_id", "ts", "flow"),
+        "accuracy": exports.by_hour(touched(shares, "sensor_id", F.col("day")), "shares", "accuracy").select("sensor_id", "ts", "accuracy"),
     }
     first, *others = sources.values()
     for other in others:
@@ -78,7 +78,7 @@ def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     typical = final.groupBy(*TYPICAL).agg(F.max("expected").alias("expected"), F.max("mad").alias("mad"))
     hours = revised_hours(
         tables.raw(spark, data_dir, "loop_counts"), tables.raw(spark, data_dir, "loop_accuracy"),
-        tables.flow_table(spark, data_dir), tables.accuracy_table(spark, data_dir))
+        tables.flow_days(spark, data_dir), tables.accuracy_days(spark, data_dir))
     return revisions(hours, typical, calendar)
 
 

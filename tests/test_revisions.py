@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from flowwatch.plans import network, revisions
+from flowwatch.sources import exports
 from tests.compare import assert_same_result
 
 KEY = ["sensor_id", "ts"]
@@ -40,3 +41,16 @@ def test_added_and_withdrawn_alerts(spark):
     found = revisions.revisions(hours, typical, calendar).orderBy("ts").collect()
     assert [(row.ts.hour, row.change) for row in found] == [(0, "added"), (1, "withdrawn"), (3, "withdrawn")]
     assert {row.week for row in found} == {dt.date(2025, 6, 9)}
+
+
+def test_only_days_with_late_rows_are_told_apart_by_hour(spark):
+    """Of two days, the second was corrected after its report."""
+    hours, shares = [f"h{h:02d}" for h in range(24)], [f"acc_h{h:02d}" for h in range(24)]
+    versions = [("2025-06-02", dt.datetime(2025, 6, 3), "5"), ("2025-06-03", dt.datetime(2025, 6, 4), "7"), ("2025-06-03", dt.datetime(2025, 7, 1), "9")]
+    counts = spark.createDataFrame([(day, 1, "N1", at, *[n] * 24) for day, at, n in versions],
+                                   "data string, chiave long, id_uni string, loaded_at timestamp_ntz, " + ", ".join(f"{h} string" for h in hours))
+    accuracy = spark.createDataFrame([(day, 1, at, *["90%"] * 24) for day, at, _ in versions[:2]],
+                                     "data_2 string, chiave long, loaded_at timestamp_ntz, " + ", ".join(f"{h} string" for h in shares))
+    found = revisions.revised_hours(counts, accuracy, exports.flow_days(counts), exports.accuracy_days(accuracy)).collect()
+    assert {(r.ts.date(), r.flow_known, r.flow, r.accuracy_known, r.accuracy) for r in found} == {(dt.date(2025, 6, 3), 7.0, 9.0, 90.0, 90.0)}
+    assert len(found) == 24
