@@ -9,7 +9,11 @@ compared grows with the city and not with its square.
 from __future__ import annotations
 
 import datetime as _dt
+import zlib
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +21,6 @@ from flowwatch import settings
 from flowwatch.operators.components import connected
 from flowwatch.operators.detectors import MAD_SCALE
 from flowwatch.operators.episodes import numbered_episodes
-from flowwatch.operators.features import is_train
 from flowwatch.operators.nearest import nearest
 from flowwatch.plans import ingest, network, tables
 from flowwatch.plans.common_sql import ACCURACY_CELLS_CTE, COUNT_CELLS_CTE, with_ctes
@@ -38,6 +41,33 @@ def sensor_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.materialize(spark, path, lambda: ingest.sensor_catalog(spark, data_dir).select("sensor_id", "lon", "lat"))
 
 
+HOUR_COLUMNS = ["ts", "flow", "expected", "mad"]
+
+
+def packed_hours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Gathers a sensor's rows of each batch into one compressed text of bytes, which takes little room on its way.
+
+    Times become steps, and the first bytes of all numbers come before the
+    second ones, so that equal bytes lie beside each other.
+    """
+    for rows in batches:
+        rows["ts"] = rows["ts"].to_numpy("datetime64[s]").astype("int64")
+        packed = []
+        for sensor, part in rows.groupby("sensor_id"):
+            numbers = part[HOUR_COLUMNS].to_numpy("float64").T.copy()
+            numbers[0] = np.diff(numbers[0], prepend=0.0)
+            packed.append((sensor, zlib.compress(numbers.view("uint8").reshape(len(HOUR_COLUMNS), -1, 8).transpose(0, 2, 1).tobytes(), 1)))
+        yield pd.DataFrame(packed, columns=["sensor_id", "hours"])
+
+
+def unpacked_hours(packed: bytes) -> np.ndarray:
+    """The rows behind a result of ``packed_hours``, with times in seconds."""
+    planes = np.frombuffer(zlib.decompress(packed), "uint8").reshape(len(HOUR_COLUMNS), 8, -1)
+    numbers = planes.transpose(0, 2, 1).copy().view("float64")[:, :, 0]
+    numbers[0] = np.cumsum(numbers[0])
+    return numbers.T
+
+
 def local_departures(hours: DataFrame, neighbours: DataFrame, cut: float = settings.SEASONAL_CUT,
                      test_start: _dt.datetime = settings.TEST_START) -> DataFrame:
     """Hours in which a sensor departs from what its neighbours lead one to expect.
@@ -46,20 +76,37 @@ def local_departures(hours: DataFrame, neighbours: DataFrame, cut: float = setti
     neighbours: ``sensor_id``, ``neighbour``. What the neighbours show at an
     hour is the median of their deviations. A line for each sensor, fitted to
     training hours, says how much of it the sensor shares; the rest is local.
+    Each sensor is judged in one place, which holds its hours and those of
+    its few neighbours.
     """
-    spread = F.when(F.col("mad") == 0, F.lit(1.0)).otherwise(MAD_SCALE * F.col("mad"))
-    own = hours.select("sensor_id", "ts", "flow", "expected", ((F.col("flow") - F.col("expected")) / spread).alias("deviation"))
-    # Each hour goes to the few sensors that have this one as a neighbour.
-    seen_by = neighbours.select(F.col("sensor_id").alias("of"), F.col("neighbour").alias("sensor_id"))
-    nearby = own.select("sensor_id", "ts", "deviation").join(seen_by, "sensor_id").groupBy(
-        F.col("of").alias("sensor_id"), "ts").agg(F.median("deviation").alias("nearby"))
-    both = own.join(nearby, ["sensor_id", "ts"])
-    lines = both.where(is_train(F.col("ts"), test_start)).groupBy("sensor_id").agg(
-        F.coalesce(F.regr_slope("deviation", "nearby"), F.lit(0.0)).alias("b"),
-        F.avg("deviation").alias("mean"), F.avg("nearby").alias("mean_nearby"))
-    expected = F.col("mean") + F.col("b") * (F.col("nearby") - F.col("mean_nearby"))
-    return both.join(lines, "sensor_id").withColumn("local_score", F.abs(F.col("deviation") - expected)).where(
-        F.col("local_score") > cut).select("sensor_id", "ts", "flow", "expected", "deviation", "nearby", "local_score")
+    packed = hours.where("sensor_id IS NOT NULL").select("sensor_id", *HOUR_COLUMNS).mapInPandas(
+        packed_hours, "sensor_id bigint, hours binary")
+    # Hours go to the sensor itself and to the few that have it as a neighbour.
+    seen_by = neighbours.groupBy(F.col("neighbour").alias("sensor_id")).agg(F.collect_list("sensor_id").alias("others"))
+    sent = packed.join(seen_by, "sensor_id", "left").withColumn(
+        "of", F.explode(F.concat(F.array("sensor_id"), F.coalesce("others", F.array().cast("array<bigint>")))))
+    train_end = int(np.datetime64(test_start, "s").astype("int64"))
+
+    def judge(parts: pd.DataFrame) -> pd.DataFrame:
+        of = parts["of"].iloc[0]
+        hours = [unpacked_hours(part) for part in parts["hours"]]
+        known = pd.DataFrame(np.concatenate(hours), columns=HOUR_COLUMNS).astype({"ts": "int64"})
+        own = np.repeat((parts["sensor_id"] == of).to_numpy(), [len(part) for part in hours])
+        spread = np.where(known["mad"] == 0, 1.0, MAD_SCALE * known["mad"])
+        known["deviation"] = (known["flow"] - known["expected"]) / spread
+        nearby = known[~own].groupby("ts")["deviation"].median().rename("nearby").reset_index()
+        both = known[own].merge(nearby, on="ts")
+        train = both[both["ts"] < train_end]
+        shown = train["nearby"] - train["nearby"].mean()
+        varied = train["nearby"].nunique() > 1
+        slope = (shown * train["deviation"]).sum() / (shown**2).sum() if varied else 0.0
+        # Without training hours the means are unknown, and so is every score.
+        both["local_score"] = (both["deviation"] - train["deviation"].mean() - slope * (both["nearby"] - train["nearby"].mean())).abs()
+        found = both[both["local_score"] > cut].drop(columns="mad")
+        return found.assign(sensor_id=np.int64(of), ts=found["ts"].to_numpy("datetime64[s]"))
+
+    return sent.groupBy("of").applyInPandas(
+        judge, "sensor_id bigint, ts timestamp_ntz, flow double, expected double, deviation double, nearby double, local_score double")
 
 
 def neighbour_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import random
 
+import pandas as pd
 import pytest
 
 from flowwatch.operators.components import connected
@@ -116,3 +117,12 @@ def test_a_local_fault_stands_out_and_a_city_wide_change_does_not(spark):
     pairs = spark.createDataFrame([(a, b) for a in range(4) for b in range(4) if a != b], "sensor_id long, neighbour long")
     found = places.local_departures(hours, pairs).collect()
     assert [(r.sensor_id, r.ts) for r in found] == [(2, start + dt.timedelta(hours=800))]
+
+
+def test_packed_hours_are_the_same_after_unpacking():
+    rows = pd.DataFrame({"sensor_id": [1, 1, 2, 1], "ts": pd.to_datetime(["2025-01-01 05:00", "2025-01-01 04:00", "1969-12-31 00:00", "2025-03-01 00:00"]),
+                         "flow": [1.5, 0.1, 3.0, -2.0], "expected": [1.0, 1.0, 7.25, 1e300], "mad": [0.0, 0.3, 1.0, 2.0]})
+    (packed,) = places.packed_hours([rows.copy()])
+    for sensor, part in rows.groupby("sensor_id"):
+        expected = part.assign(ts=part["ts"].to_numpy("datetime64[s]").astype("int64"))[places.HOUR_COLUMNS].to_numpy("float64")
+        assert (places.unpacked_hours(packed.set_index("sensor_id").loc[sensor, "hours"]) == expected).all()
