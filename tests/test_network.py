@@ -65,3 +65,14 @@ def test_days_are_compared_whole(spark):
     rows = {r.ts: (r.sensor_id, r.flow, r.expected, r.mad) for r in got.collect()}
     assert len(rows) == 3 * 23 - 1
     assert rows[dt.datetime(2025, 3, 17, 4)] == (1, 60.0, 20.0, 10.0) and rows[dt.datetime(2025, 3, 3, 5)] == (1, 10.0, 15.0, 5.0)
+
+
+def test_stored_days_are_whole(spark):
+    """One row for each day, not one for each hour, and hours without a typical value left out only when they are read."""
+    days = [dt.date(2025, 3, 3), dt.date(2025, 11, 8)]
+    kept = network.compared_days(
+        spark.createDataFrame([(1, day, [5.0] * 24) for day in days], "sensor_id long, day date, flows array<double>"),
+        spark.createDataFrame([(1, day, [90.0] * 24) for day in days], "sensor_id long, day date, shares array<double>"),
+        spark.createDataFrame([], "day date, name string, scope string"))
+    assert {r.day: (r.flows, r.expected) for r in kept.collect()} == {days[0]: ([5.0] * 24, [5.0] * 24), days[1]: ([5.0] * 24, [None] * 24)}
+    assert network.known_hours(kept).count() == 24

@@ -21,7 +21,7 @@ from flowwatch.operators import (
     setops,
 )
 from flowwatch.operators.profiles import sensor_catalog
-from flowwatch.sources.exports import packed_cells, parsed_cells
+from flowwatch.sources.exports import packed_cells, parsed_cells, parsed_counts, parsed_shares
 
 H = dt.timedelta(hours=1)
 T0 = dt.datetime(2024, 1, 1)
@@ -295,3 +295,14 @@ def test_histogram_of_equal_values_widens_the_range(spark):
     rows = histogram(spark, spark.createDataFrame([(5.0,), (5.0,), (None,)], "flow double")).collect()
     assert (rows[0].lo, rows[-1].hi) == (4.5, 5.5)
     assert [(row.bin, row["count"]) for row in rows if row["count"]] == [(41, 2)]
+
+
+def test_days_of_plain_numbers_parse_like_all_others(spark):
+    """Cells made up for the test: each day holds one of them beside plain ones, so that both ways of parsing occur."""
+    cells = ["12", "-1", "85%", "85 %", "8 5.5%", "85%%", "%", "", " 7 ", "1e3", "1e999", "1-2", ".", "NaN", "1d", "n.d.", "\t9", "\x0112", "\x0212", None]
+    days = spark.createDataFrame([("40", c, "90%") for c in cells] + [(c, "3", None) for c in cells], "a string, b string, c string")
+    packed = packed_cells(["a", "b", "c"])
+    got = days.select(parsed_counts(packed), parsed_cells(packed, NUMBER_STEPS), parsed_shares(packed), parsed_cells(packed, ACCURACY_STEPS)).collect()
+    assert len(got) == 2 * len(cells)
+    for counts, one_by_one, shares, shares_one_by_one in got:
+        assert counts == one_by_one and shares == shares_one_by_one
