@@ -23,7 +23,7 @@ from flowwatch.plans.common_sql import (
     parse_number_sql,
     with_ctes,
 )
-from flowwatch.plans.master import top_sensors_by_quality as choose_sensors
+from flowwatch.plans.master import most_reliable
 from flowwatch.session import work_dir
 from flowwatch.sources import exports, store
 from flowwatch.sources.events import clean_event_catalog as clean_events
@@ -107,8 +107,7 @@ def union_yearly_exports(spark: SparkSession, years: dict[str, DataFrame]) -> Da
 
 def top_sensors_by_quality(spark: SparkSession, data_dir: str, n: int = settings.N_SENSORS) -> DataFrame:
     """The n sensors with most reliable accuracy hours among those that report counts."""
-    return choose_sensors(tables.raw(spark, data_dir, "loop_counts"),
-                          tables.raw(spark, data_dir, "loop_accuracy"), n)
+    return most_reliable(tables.reliable_table(spark, data_dir), n)
 
 
 TOP_SENSORS_SQL = with_ctes(ACCURACY_CELLS_CTE, TOP_SENSORS_CTE) + """

@@ -24,7 +24,6 @@ from flowwatch.operators.episodes import numbered_episodes
 from flowwatch.operators.nearest import nearest
 from flowwatch.plans import ingest, network, tables
 from flowwatch.plans.common_sql import ACCURACY_CELLS_CTE, COUNT_CELLS_CTE, with_ctes
-from flowwatch.plans.master import reliable_hours
 from flowwatch.plans.network import TYPICAL_DAY_CTE
 from flowwatch.session import work_dir
 from flowwatch.sources import store
@@ -37,8 +36,10 @@ INCIDENT_KM, INCIDENT_NEIGHBOURS = 0.5, 3
 
 def sensor_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """First known position of each sensor, stored once."""
-    path = work_dir(spark, "sensor_positions", store.input_signature(tables.raw(spark, data_dir, "loop_counts")))
-    return store.materialize(spark, path, lambda: ingest.sensor_catalog(spark, data_dir).select("sensor_id", "lon", "lat"))
+    counts = tables.raw(spark, data_dir, "loop_counts")
+    with store.sized_tasks(counts):
+        return store.materialize(spark, work_dir(spark, "sensor_positions", store.input_signature(counts)),
+                                 lambda: ingest.sensor_catalog(spark, data_dir).select("sensor_id", "lon", "lat"))
 
 
 HOUR_COLUMNS = ["ts", "flow", "expected", "mad"]
@@ -196,8 +197,7 @@ def by_district(sensors: DataFrame, n: int, per_degree: int = 25) -> DataFrame:
 
 def stratified_sensors(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
     """Sensors from all districts of the city, for models and reports that cover it evenly."""
-    reliable = reliable_hours(tables.raw(spark, data_dir, "loop_counts"), tables.raw(spark, data_dir, "loop_accuracy"))
-    return by_district(reliable.join(sensor_positions(spark, data_dir), "sensor_id", "left"), n)
+    return by_district(tables.reliable_table(spark, data_dir).join(sensor_positions(spark, data_dir), "sensor_id", "left"), n)
 
 
 STRATIFIED_SQL = with_ctes(COUNT_CELLS_CTE, ACCURACY_CELLS_CTE, POSITIONS_CTE) + """,
