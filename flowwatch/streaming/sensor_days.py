@@ -2,8 +2,8 @@
 
 The stored table is Parquet partitioned by day. Merging a batch reads only
 the day partitions the batch touches (partition pruning on the join with
-the batch's days), keeps the latest version of each sensor-day, cuts the
-lineage with a reliable checkpoint, and replaces just those partitions with
+the batch's days), keeps the latest version of each sensor-day, stores the
+result beside the data, compressed, and replaces just those partitions with
 a dynamic partition overwrite. Untouched days are never rewritten, so a
 merge costs what the batch touches, and a late correction of an old day
 rewrites only that day.
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,8 +32,10 @@ from flowwatch.plans.common_sql import parse_number_sql
 from flowwatch.session import work_dir
 from flowwatch.sources.exports import COUNT_HOUR_PATTERN, latest_versions, read_table
 
-KEY = ["data", "chiave"]
+# Led by the sensor, so that its repeated metadata lies together.
+KEY = ["chiave", "data"]
 PROGRESS = "_progress"
+MERGES = "_merges"
 OWNER_MARK = "_flowwatch_sensor_days"
 
 
@@ -86,9 +89,11 @@ def merge_sensor_days(spark: SparkSession, batch: DataFrame, table_path: str, ba
         spark.createDataFrame([("sensor-day table",)], "value string").coalesce(1).write.mode("errorifexists") \
             .text(f"{table_path}/{OWNER_MARK}")
         merged = incoming
-    # The checkpoint materialises the merge in the shared checkpoint folder, so
-    # overwriting the partitions it was read from is safe.
-    merged = merged.checkpoint()
+    # The merge is complete in a folder of its own before the partitions that
+    # it was read from are replaced. Columns take a fraction of the room of a checkpoint's rows.
+    folder = f"{table_path}/{MERGES}/{uuid.uuid4().hex}"
+    merged.write.parquet(folder)
+    merged = spark.read.schema(merged.schema).parquet(folder)
     merged.repartition("data").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("data").parquet(table_path)
     record = spark.createDataFrame([(int(batch_id), digest, _dt.datetime.now())],
