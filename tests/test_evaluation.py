@@ -97,3 +97,16 @@ def test_segments_start_at_any_hour(spark):
         "sensor_id", "is_reliable", f"TIMESTAMP_NTZ '{start}' + make_dt_interval(0, CAST(h AS INT)) AS ts")
     found = injection.sample_segments(master, n=400).collect()
     assert len(found) == 400 and {row.start_ts.hour for row in found} == set(range(24)) and min(row.start_ts for row in found) >= start
+
+
+def test_repeated_runs_share_the_models_and_keep_their_seeds(spark, monkeypatch):
+    """Only the run of seed 43 raises an alert; the models come first and once."""
+    start, fitted = dt.datetime(2025, 11, 1), []
+    segments = spark.createDataFrame([("spike", 1, start, 1)], "kind string, sensor_id long, start_ts timestamp_ntz, duration_hours int")
+    monkeypatch.setattr(evaluation.tables, "master_table", lambda *_: None)
+    monkeypatch.setattr(evaluation.models, "model_scorer", lambda *_: fitted.append("models"))
+    monkeypatch.setattr(evaluation.injection, "sample_segments", lambda *_, **__: segments)
+    monkeypatch.setattr(evaluation, "model_rescored", lambda session, folder, n, seed: session.createDataFrame(
+        [(1, start, seed == 43)], "sensor_id long, ts timestamp_ntz, alert boolean"))
+    got = {(r.seed, r.kind): r.n_hit for r in evaluation.repeated_backtest(spark, "", seeds=(42, 43)).collect()}
+    assert len(got) == 8 and got[43, "spike"] == 1 and got[42, "spike"] == 0 and fitted == ["models"]
