@@ -22,11 +22,11 @@ from flowwatch.operators.components import connected
 from flowwatch.operators.detectors import MAD_SCALE
 from flowwatch.operators.episodes import numbered_episodes
 from flowwatch.operators.nearest import nearest
-from flowwatch.plans import ingest, network, tables
+from flowwatch.plans import network, tables
 from flowwatch.plans.common_sql import ACCURACY_CELLS_CTE, COUNT_CELLS_CTE, with_ctes
 from flowwatch.plans.network import TYPICAL_DAY_CTE
 from flowwatch.session import work_dir
-from flowwatch.sources import store
+from flowwatch.sources import exports, store
 
 #: Neighbours that tell what traffic to expect.
 NEIGHBOURS = 5
@@ -39,7 +39,7 @@ def sensor_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = tables.raw(spark, data_dir, "loop_counts")
     with store.sized_tasks(counts):
         return store.materialize(spark, work_dir(spark, "sensor_positions", store.input_signature(counts)),
-                                 lambda: ingest.sensor_catalog(spark, data_dir).select("sensor_id", "lon", "lat"))
+                                 lambda: exports.first_positions(counts))
 
 
 HOUR_COLUMNS = ["ts", "flow", "expected", "mad"]

@@ -76,3 +76,15 @@ def test_stored_days_are_whole(spark):
         spark.createDataFrame([], "day date, name string, scope string"))
     assert {r.day: (r.flows, r.expected) for r in kept.collect()} == {days[0]: ([5.0] * 24, [5.0] * 24), days[1]: ([5.0] * 24, [None] * 24)}
     assert network.known_hours(kept).count() == 24
+
+
+def test_only_the_latest_version_of_a_landed_day_counts(spark):
+    """A correction replaces the day that it corrects, a copy changes nothing, and an old version that comes last is ignored."""
+    day, first, second = dt.date(2025, 3, 3), dt.datetime(2025, 3, 4), dt.datetime(2025, 3, 9)
+    flows = [(1, day, second, [7.0] * 24), (1, day, second, [7.0] * 24), (1, day, first, [90.0] * 24)]
+    shares = [(1, day, first, [10.0] * 24), (1, day, second, [95.0] * 24)]
+    kept = network.compared_days(
+        spark.createDataFrame(flows, "sensor_id long, day date, loaded_at timestamp_ntz, flows array<double>"),
+        spark.createDataFrame(shares, "sensor_id long, day date, loaded_at timestamp_ntz, shares array<double>").repartition(2),
+        spark.createDataFrame([], "day date, name string, scope string")).collect()
+    assert [(r.flows, r.expected) for r in kept] == [([7.0] * 24, [7.0] * 24)]

@@ -10,6 +10,7 @@ import pytest
 from flowwatch.operators.components import connected
 from flowwatch.operators.nearest import nearest
 from flowwatch.plans import network, places
+from flowwatch.sources import exports
 from tests.compare import assert_same_result
 
 T0 = dt.datetime(2025, 1, 1)
@@ -126,3 +127,12 @@ def test_packed_hours_are_the_same_after_unpacking():
     for sensor, part in rows.groupby("sensor_id"):
         expected = part.assign(ts=part["ts"].to_numpy("datetime64[s]").astype("int64"))[places.HOUR_COLUMNS].to_numpy("float64")
         assert (places.unpacked_hours(packed.set_index("sensor_id").loc[sensor, "hours"]) == expected).all()
+
+
+def test_first_position_is_that_of_the_latest_versions(spark):
+    """The first day lost its position in a correction, so the next one that has any counts; an unplaced sensor stays."""
+    day = dt.datetime(2025, 3, 1)
+    rows = [("2025-03-01", 1, day, 11.0, 44.0), ("2025-03-01", 1, day + dt.timedelta(days=5), None, 44.1),
+            ("2025-03-02", 1, day, 11.2, 44.2), ("2025-03-03", 1, day, 11.3, 44.3), ("2025-03-01", 2, day, None, None)]
+    landed = spark.createDataFrame(rows, "data string, chiave long, loaded_at timestamp_ntz, longitudine double, latitudine double")
+    assert sorted(map(tuple, exports.first_positions(landed).collect())) == [(1, 11.2, 44.1), (2, None, None)]
