@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwatch.llm.ngram_join import LINK, shingles
-from flowwatch.llm.shared import read_table, stored
+from flowwatch.llm.shared import read_table, stored, stored_meanwhile
 from flowwatch.llm.word_hashes import mixed
 
 #: Words from which a passage is removed.
@@ -198,18 +198,23 @@ def _same(one: DataFrame, other: DataFrame) -> Column:
     return one["id"].eqNullSafe(other["id"]) & one["text_key"].eqNullSafe(other["text_key"])
 
 
-def deduplicated(docs: DataFrame) -> DataFrame:
-    """``docs`` packed into ``doc``, with ``new_text`` and the number of ``words_removed``."""
-    keys = F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_key")
-    texts = docs.select(*keys, "text")
-    found = stored(texts.mapInArrow(_window_rows, WINDOWS), "line-windows")
+def _repeats(found: DataFrame) -> DataFrame:
+    """The windows of each document that are not the first of their kind, and the document that has most of them first."""
     # Plain numbers, so that equal windows are combined in hash tables before the shuffle.
     once = found.where("NOT again")
     firsts = once.groupBy("high", "low").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = once.join(firsts, ["high", "low"]).where("NOT id <=> first_id").select("id", "text_key", "start", "end", "first_id")
     within = found.where("again").select("id", "text_key", "start", "end", F.lit(None).cast("long").alias("first_id"))
-    repeats = stored(later.union(within).groupBy("id", "text_key").agg(
-        F.collect_list(F.struct("start", "end", "first_id")).alias("cuts"), F.mode("first_id", True).alias("mate")), "repeats")
+    return later.union(within).groupBy("id", "text_key").agg(
+        F.collect_list(F.struct("start", "end", "first_id")).alias("cuts"), F.mode("first_id", True).alias("mate"))
+
+
+def deduplicated(docs: DataFrame) -> DataFrame:
+    """``docs`` packed into ``doc``, with ``new_text`` and the number of ``words_removed``."""
+    keys = F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_key")
+    texts = docs.select(*keys, "text")
+    with stored_meanwhile(texts.mapInArrow(_window_rows, WINDOWS), "line-windows") as found:
+        repeats = stored(_repeats(found), "repeats")
     near = _near_copies(texts, repeats).withColumnRenamed("mate", "whole")
     cuts = repeats.join(near, _same(repeats, near), "left").select(
         repeats["id"], repeats["text_key"],

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,3 +43,16 @@ def stored(df: DataFrame, step: str) -> DataFrame:
     folder = new_folder(df.sparkSession, step)
     df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def stored_meanwhile(df: DataFrame, step: str) -> Iterator[DataFrame]:
+    """Like ``stored``, for a step that only the work inside the block reads; its files are removed afterwards."""
+    spark = df.sparkSession
+    folder = new_folder(spark, step)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    try:
+        df.write.option("compression", "zstd").parquet(folder)
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

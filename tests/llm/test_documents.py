@@ -4,6 +4,7 @@ import collections
 import random
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from flowwatch.llm import (
     packing,
     quality_rules,
     secrets,
+    shared,
     token_counts,
     tokens,
 )
@@ -320,3 +322,10 @@ def test_whole_pipeline(spark, tmp_path):
     tokens_of = pieces.groupby("doc_id").length.sum()
     assert (tokens_of == pieces.groupby("doc_id").doc_tokens.first()).all()
     assert tokens_of[9] < 0.7 * tokens_of[8]
+
+
+def test_a_passing_step_leaves_no_files(spark):
+    with shared.stored_meanwhile(spark.range(3), "few-rows") as rows:
+        file = Path(rows.inputFiles()[0].removeprefix("file://"))
+        assert file.exists() and rows.count() == 3
+    assert not file.parent.exists()
