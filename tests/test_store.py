@@ -43,3 +43,8 @@ def test_jobs_get_more_tasks_for_more_input(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "SHUFFLED_BYTES", 1 << 30)
     with store.sized_tasks(landed):
         assert spark.conf.get(names[0]) == before[0]
+
+
+def test_stored_tables_are_compressed_well(spark, tmp_path):
+    folder = store.write_build(spark, spark.range(5), str(tmp_path / "table"))
+    assert all(file.endswith(".zstd.parquet") for file in spark.read.parquet(folder).inputFiles())
