@@ -33,12 +33,13 @@ def test_signature_follows_the_files_not_the_rows(spark, tmp_path):
 def test_jobs_get_more_tasks_for_more_input(spark, tmp_path, monkeypatch):
     spark.range(10_000).repartition(4).write.parquet(str(tmp_path / "landed"))
     landed = spark.read.parquet(str(tmp_path / "landed"))
-    names = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
+    names = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = [spark.conf.get(name) for name in names]
     monkeypatch.setattr(store, "SHUFFLED_BYTES", 500)
     with store.sized_tasks(landed):
         assert int(spark.conf.get(names[0])) > int(before[0])
         assert int(spark.conf.get(names[1])) == store.TASK_BYTES
+        assert int(spark.conf.get(names[2])) == store.TASK_BYTES
     assert [spark.conf.get(name) for name in names] == before
     monkeypatch.setattr(store, "SHUFFLED_BYTES", 1 << 30)
     with store.sized_tasks(landed):
