@@ -151,8 +151,11 @@ FROM accuracy GROUP BY sensor_id, CAST(ts AS DATE)"""
 
 
 def approx_flow_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate 5th, 50th and 95th percentiles of hourly flow per sensor."""
-    return profiles.approx_percentiles(tables.flow_table(spark, data_dir))
+    """Approximate 5th, 50th and 95th percentiles of hourly flow per sensor, stored once."""
+    counts = tables.raw(spark, data_dir, "loop_counts")
+    with store.sized_tasks(counts):
+        return store.materialize(spark, work_dir(spark, "flow_percentiles", store.input_signature(counts)),
+                                 lambda: profiles.approx_day_percentiles(tables.flow_days(spark, data_dir)))
 
 
 def weather_label(spark: SparkSession, data_dir: str) -> DataFrame:

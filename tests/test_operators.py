@@ -279,6 +279,16 @@ def test_approx_percentiles_stay_within_rank_error(spark, sf_dir):
             assert _rank_ok(v, r[name], p), (r["sensor_id"], name, r[name])
 
 
+def test_percentiles_of_days_send_no_sketches(spark):
+    """The days of a sensor meet in one task, so nothing but them is shuffled."""
+    from flowwatch.operators import profiles
+
+    days = spark.createDataFrame([(1, [float(h) for h in range(24)]), (1, [None] * 24), (2, [None] * 24)], "sensor_id long, flows array<double>")
+    got = profiles.approx_day_percentiles(days)
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [tuple(r) for r in got.collect()] == [(1, 24, 1.0, 11.0, 22.0)]
+
+
 def test_histogram_bins_hold_what_their_edges_say(spark):
     from flowwatch.operators.profiles import histogram
 
