@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from flowwatch.functions.cells import NUMBER_PATTERN, parse_accuracy, parse_count
+from flowwatch.functions.cells import NUMBER_PATTERN, parse_accuracy, parse_count, parse_usual_accuracy, parse_usual_count
 
 # Texts made up for the test: the odd cell forms of the exports and the edge cases of a double cast.
 ODD = ["57", "57.0", " 57 ", "", " ", "n.d.", "NaN", "nan", "Infinity", "-Infinity", "inf", "-1", "1e999",
@@ -44,3 +44,16 @@ def test_parsing_matches_python_reading(spark):
     for row in got:
         assert row["c"] == python_number(row["t"]), repr(row["t"])
         assert row["a"] == python_accuracy(row["t"]), repr(row["t"])
+
+
+def test_the_short_ways_read_the_same(spark):
+    rng = random.Random(6)
+    # Texts made up for the test; the long ones overflow a double.
+    texts = ODD + ["%85", "8%5", "85%5%", "5.", "5.%", "\x015", "5\x01%", "007", "123456", "9" * 400, "9" * 400 + "%"]
+    texts += ["".join(rng.choice("0123456789.% -+") for _ in range(rng.randint(0, 7))) for _ in range(4000)]
+    df = spark.createDataFrame([(t,) for t in [*sorted(set(texts)), None]], "t string")
+    short = df.select("t", *[F.transform(F.array("t"), parse)[0].alias(name) for name, parse in (
+        ("c", parse_usual_count), ("a", parse_usual_accuracy))])
+    for row in short.collect():
+        assert row["c"] == python_number(row["t"]), repr(row["t"])
+        assert row["a"] == python_accuracy(row["t"]), repr(row["t"])
