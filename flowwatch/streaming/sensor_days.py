@@ -4,9 +4,9 @@ The stored table is Parquet partitioned by day. Merging a batch reads only
 the day partitions the batch touches (partition pruning on the join with
 the batch's days), keeps the latest version of each sensor-day, stores the
 result beside the data, compressed, and replaces just those partitions with
-a dynamic partition overwrite. Untouched days are never rewritten, so a
-merge costs what the batch touches, and a late correction of an old day
-rewrites only that day.
+a dynamic partition overwrite. The first batch goes straight to its
+partitions. Untouched days are never rewritten, so a merge costs what the
+batch touches, and a late correction of an old day rewrites only that day.
 
 A progress log beside the data records every committed batch with a digest
 of its rows. A restarted run skips batches whose rows are all merged; rows
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowwatch.functions.cells import hour_column_map, parse_count
+from flowwatch.functions.cells import hour_column_map, parse_usual_count
 from flowwatch.plans.common_sql import parse_number_sql
 from flowwatch.session import work_dir
 from flowwatch.sources.exports import COUNT_HOUR_PATTERN, latest_versions, read_table
@@ -80,22 +80,21 @@ def merge_sensor_days(spark: SparkSession, batch: DataFrame, table_path: str, ba
     if _committed(spark, table_path, int(batch_id), digest):
         return False
     schema = batch.schema
-    incoming = latest_versions(batch, KEY)
     if _check_owned(spark, table_path):
-        touched = incoming.select("data").distinct()
+        touched = batch.select("data").distinct()
         stored = read_sensor_days(spark, table_path, schema).join(touched, "data", "left_semi")
-        merged = latest_versions(stored.unionByName(incoming), KEY)
+        # The merge is complete in a folder of its own before the partitions that
+        # it was read from are replaced. Columns take a fraction of the room of a checkpoint's rows.
+        folder = f"{table_path}/{MERGES}/{uuid.uuid4().hex}"
+        latest_versions(stored.unionByName(batch), KEY).write.parquet(folder)
+        merged = spark.read.schema(schema).parquet(folder).repartition("data")
     else:
         spark.createDataFrame([("sensor-day table",)], "value string").coalesce(1).write.mode("errorifexists") \
             .text(f"{table_path}/{OWNER_MARK}")
-        merged = incoming
-    # The merge is complete in a folder of its own before the partitions that
-    # it was read from are replaced. Columns take a fraction of the room of a checkpoint's rows.
-    folder = f"{table_path}/{MERGES}/{uuid.uuid4().hex}"
-    merged.write.parquet(folder)
-    merged = spark.read.schema(merged.schema).parquet(folder)
-    merged.repartition("data").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("data").parquet(table_path)
+        # Nothing stored is read, so the first batch goes straight to its
+        # partitions. Rows that lie together by day need no second shuffle for their versions.
+        merged = latest_versions(batch.repartition("data"), KEY)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("data").parquet(table_path)
     record = spark.createDataFrame([(int(batch_id), digest, _dt.datetime.now())],
                                    "batch long, digest string, committed timestamp_ntz")
     record.coalesce(1).write.mode("append").json(f"{table_path}/{PROGRESS}")
@@ -142,13 +141,12 @@ WHERE rn = 1"""
 
 def day_totals(latest: DataFrame) -> DataFrame:
     """data, chiave, loaded_at, flow_total (NULL when every hour is missing) and n_missing."""
-    hours = [c for _, c in hour_column_map(latest.columns, COUNT_HOUR_PATTERN)]
-    parsed = [parse_count(F.col(c)) for c in hours]
-    missing = sum((F.when(p.isNull(), 1).otherwise(0) for p in parsed), F.lit(0))
-    total = sum((F.coalesce(p, F.lit(0.0)) for p in parsed), F.lit(0.0))
-    return latest.select("data", "chiave", "loaded_at",
-                         F.when(missing < len(hours), total).alias("flow_total"),
-                         missing.cast("int").alias("n_missing"))
+    cells = F.array(*[F.col(c) for _, c in hour_column_map(latest.columns, COUNT_HOUR_PATTERN)])
+    days = latest.select("data", "chiave", "loaded_at", F.transform(cells, parse_usual_count).alias("_flows"))
+    known = F.filter("_flows", lambda flow: flow.isNotNull())
+    return days.select("data", "chiave", "loaded_at",
+                       F.when(F.size(known) > 0, F.aggregate(known, F.lit(0.0), lambda total, flow: total + flow)).alias("flow_total"),
+                       (F.lit(24) - F.size(known)).alias("n_missing"))
 
 
 def stream_sensor_day_latest(spark: SparkSession, data_dir: str, files_per_batch: int = 100) -> DataFrame:

@@ -59,3 +59,13 @@ def test_stream_reads_a_table_of_part_files_and_goes_on_with_new_ones(spark, tmp
     rows.where("chiave % 2 = 1").write.mode("append").parquet(table)
     both = sensor_days.stream_sensor_day_latest(spark, str(tmp_path)).count()
     assert both == rows.select("data", "chiave").distinct().count() and even <= both
+
+
+def test_the_first_batch_is_written_once(spark, tmp_path):
+    schema = "data string, chiave long, loaded_at timestamp_ntz, h00 string"
+    day = dt.datetime(2024, 1, 2)
+    batch = spark.createDataFrame([("2024-01-01", 1, day, "5"), ("2024-01-01", 1, day + dt.timedelta(days=1), "6")], schema)
+    path = tmp_path / "days"
+    sensor_days.merge_sensor_days(spark, batch, str(path), 1)
+    assert not (path / sensor_days.MERGES).exists()
+    assert [r.h00 for r in sensor_days.read_sensor_days(spark, str(path), batch.schema).collect()] == ["6"]
