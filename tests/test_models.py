@@ -141,3 +141,15 @@ def test_density_scores_equal_the_plain_formula(spark, monkeypatch):
     scores = {row.id: row.score for row in density.density_scores(df, 12).collect()}
     assert scores == pytest.approx(dict(enumerate(dense[near].mean(axis=1) / dense)), rel=1e-6)
     assert max(scores, key=scores.get) == 460
+
+
+def test_scores_are_joined_before_they_are_ranked(spark, monkeypatch):
+    master = spark.createDataFrame([(1, T0, 90.0), (1, T0 + H, 90.0)], "sensor_id long, ts timestamp_ntz, accuracy double")
+    scores = spark.createDataFrame([(1, T0, 1.0, 2.0, 3.0)],
+                                   "sensor_id long, ts timestamp_ntz, score_b1 double, score_b2 double, score_b3 double")
+    out = {r.ts: r for r in models.combined_scores(master, scores).collect()}
+    assert out[T0].score_ensemble == 1.0 and out[T0 + H].score_ensemble == 0.5
+    ranked = []
+    monkeypatch.setattr(models.ensemble, "ensemble_scores", ranked.append)
+    models.combined_scores(master, scores)
+    assert "Join" not in ranked[0]._jdf.queryExecution().optimizedPlan().toString()
